@@ -2,12 +2,14 @@
 
 Jobs that must cut lineage or keep streaming state write under the folder the
 cluster names in ``spark.checkpoint.dir``: it is shared by all executors and
-survives the loss of any one of them. Nothing here falls back to a
-machine-local folder; a session without the setting is an error.
+survives the loss of any one of them. On a cluster a session without the
+setting is an error. Only a ``local`` master, whose one machine is the whole
+cluster, gets a fresh scratch folder when the setting is missing.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="roadwatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs need a shared folder for "
@@ -36,3 +41,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_root(spark))
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``new_run_folder`` handed out earlier in this run."""
+    marker = f"{shared_root(spark)}/roadwatch/"
+    if not folder.startswith(marker):
+        raise ValueError(f"refusing to remove {folder}: not a run folder of this package")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
