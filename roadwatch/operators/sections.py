@@ -35,7 +35,13 @@ def in_zone(reports: DataFrame, seg_begin: int = ZONE_BEGIN, seg_end: int = ZONE
 
 
 def with_event_time(reports: DataFrame, time_col: str = "time") -> DataFrame:
-    """Add ``event_time``, a timestamp taken from the integer seconds in ``time_col``."""
+    """Add ``event_time``, a timestamp taken from the integer seconds in ``time_col``.
+
+    A stream that already carries ``event_time`` (with a watermark on it) is
+    left as it is.
+    """
+    if "event_time" in reports.columns:
+        return reports
     return reports.withColumn("event_time", F.timestamp_seconds(F.col(time_col)))
 
 

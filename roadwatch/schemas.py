@@ -80,3 +80,19 @@ SPEED_FINES_FILE = "speedfines.csv"
 AVG_SPEED_FINES_FILE = "avgspeedfines.csv"
 ACCIDENTS_FILE = "accidents.csv"
 RESULT_FILES = (SPEED_FINES_FILE, AVG_SPEED_FINES_FILE, ACCIDENTS_FILE)
+
+# The landed report table: typed reports plus their arrival wall-clock time.
+POSITION_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("time", T.IntegerType()),
+        T.StructField("vid", T.StringType()),
+        T.StructField("spd", T.ShortType()),
+        T.StructField("xway", T.StringType()),
+        T.StructField("lane", T.ShortType()),
+        T.StructField("dir", T.ShortType()),
+        T.StructField("seg", T.ShortType()),
+        T.StructField("pos", T.IntegerType()),
+    ]
+)
