@@ -6,10 +6,11 @@ the gap. Each session's least- and greatest-position reports prove a pass from
 the zone's first to its last segment; their distance over their time gap is
 the pass's average speed.
 
-All of it is one ``groupBy(track, session_window)``. Spark merges sessions
-inside each map partition before the shuffle and keeps only constant-size
-aggregation buffers (``min_by`` of two small structs), so a track with a huge
-number of reports reaches the exchange as a handful of partial sessions.
+In batch, reports are first collapsed per ``(track, time)``, a grouping that
+spreads even a placeholder id shared by many vehicles over many tasks; then
+one ``groupBy(track, session_window)`` merges the instants into sessions. Only
+constant-size aggregation buffers (``min_by`` of small structs) travel, and a
+track reaches the session step with at most one row per distinct time.
 """
 
 from __future__ import annotations
@@ -47,7 +48,34 @@ def with_event_time(reports: DataFrame, time_col: str = "time") -> DataFrame:
 
 def _end_report() -> Column:
     return F.struct(
-        F.col("time").alias("time"), F.col("seg").alias("seg"), F.col("pos").alias("pos")
+        F.col("time").alias("time"),
+        F.col("seg").alias("seg"),
+        F.col("pos").alias("pos"),
+        F.col("seq").alias("seq"),
+    )
+
+
+def _lo_key(report: Column) -> Column:
+    return F.struct(report["pos"].cast("bigint"), report["seq"])
+
+
+def _hi_key(report: Column) -> Column:
+    return F.struct(-report["pos"].cast("bigint"), report["seq"])
+
+
+def _per_instant(zone: DataFrame) -> DataFrame:
+    """Collapse a track's reports that share one ``time`` into one row.
+
+    Reports with equal time always fall into the same session, so this is an
+    exact pre-aggregation. It is hash-partitioned on ``(track, time)``, which
+    spreads even a track holding a large share of all rows over many tasks;
+    afterwards a track has at most one row per distinct time.
+    """
+    report = _end_report()
+    return zone.groupBy(*TRACK, "time").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min_by(report, _lo_key(report)).alias("lo"),
+        F.min_by(report, _hi_key(report)).alias("hi"),
     )
 
 
@@ -60,21 +88,32 @@ def zone_session_summary(
     """One row per zone session of every track, with its extent and end reports.
 
     Columns: the track, ``session_start``/``session_end`` (least/greatest
-    time), ``n_reports``, and ``lo``/``hi`` structs ``(time, seg, pos)`` of the
-    least- and greatest-position reports. Ties on position go to the smaller
-    ``seq`` at both ends, which is why ``hi`` is a ``min_by`` on the negated
-    position and not a ``max_by``.
+    time), ``n_reports``, and ``lo``/``hi`` structs ``(time, seg, pos, seq)``
+    of the least- and greatest-position reports. Ties on position go to the
+    smaller ``seq`` at both ends, which is why ``hi`` is a ``min_by`` on the
+    negated position and not a ``max_by``.
+
+    Batch input is first collapsed per ``(track, time)``; a stream, which
+    allows one aggregation only, goes straight to the session window, whose
+    state keeps one small buffer per session.
     """
-    zone = with_event_time(in_zone(reports, seg_begin, seg_end))
+    zone = in_zone(reports, seg_begin, seg_end)
+    if zone.isStreaming:
+        report = _end_report()
+        rows = zone.select(
+            *TRACK, "time", F.lit(1).cast("bigint").alias("n"),
+            report.alias("lo"), report.alias("hi"),
+            *(["event_time"] if "event_time" in zone.columns else []),
+        )
+    else:
+        rows = _per_instant(zone)
     session = F.session_window(F.col("event_time"), f"{int(gap_seconds)} seconds")
-    lo_key = F.struct(F.col("pos").cast("bigint"), F.col("seq"))
-    hi_key = F.struct(-F.col("pos").cast("bigint"), F.col("seq"))
-    return zone.groupBy(*TRACK, session).agg(
+    return with_event_time(rows).groupBy(*TRACK, session).agg(
         F.min("time").alias("session_start"),
         F.max("time").alias("session_end"),
-        F.count(F.lit(1)).alias("n_reports"),
-        F.min_by(_end_report(), lo_key).alias("lo"),
-        F.min_by(_end_report(), hi_key).alias("hi"),
+        F.sum("n").alias("n_reports"),
+        F.min_by(F.col("lo"), _lo_key(F.col("lo"))).alias("lo"),
+        F.min_by(F.col("hi"), _hi_key(F.col("hi"))).alias("hi"),
     )
 
 
