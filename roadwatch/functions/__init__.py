@@ -1,6 +1,13 @@
 """Column expressions shared by batch and streaming jobs."""
 
+from roadwatch.functions.parsing import failure_reason, field_is_number, parse_line_columns
 from roadwatch.functions.speed import entry_exit_times, section_mph, wrap_int16
-from roadwatch.functions.parsing import field_is_number, parse_fields
 
-__all__ = ["entry_exit_times", "section_mph", "wrap_int16", "field_is_number", "parse_fields"]
+__all__ = [
+    "entry_exit_times",
+    "failure_reason",
+    "field_is_number",
+    "parse_line_columns",
+    "section_mph",
+    "wrap_int16",
+]
