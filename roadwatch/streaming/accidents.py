@@ -21,16 +21,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roadwatch.schemas import ACCIDENT_COLUMNS, ACCIDENT_SCHEMA, TRACK
 
+# Start of the observed period in Unix seconds, for event time on live
+# streams: a watermark starts at the Unix epoch and treats events at or before
+# it as late, so event time must not start there.
+PERIOD_ORIGIN = 946684800  # 2000-01-01T00:00:00Z
+
 _STATE_SCHEMA = "times array<int>, segs array<smallint>, poss array<int>, last_event_ms bigint"
 _KEEP = 3
 
 
+def period_event_time(origin_seconds: int = PERIOD_ORIGIN) -> Column:
+    """Event time of a report: ``time`` seconds after the period's origin."""
+    return F.timestamp_seconds(F.col("time").cast("bigint") + F.lit(origin_seconds))
+
+
 def _alert_rows(key, t, s, p, first_new: int, matching: int) -> pd.DataFrame:
     n = len(p)
     r = np.arange(max(_KEEP, first_new), n)
@@ -53,7 +63,9 @@ def _alert_rows(key, t, s, p, first_new: int, matching: int) -> pd.DataFrame:
     )
 
 
-def _track_windows(matching: int, order_cols: tuple[str, ...], quiet_ms: int | None):
+def _track_windows(
+    matching: int, order_cols: tuple[str, ...], quiet_ms: int | None, origin_ms: int = 0
+):
     def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             # The track has been quiet for longer than the allowed pause.
@@ -63,15 +75,18 @@ def _track_windows(matching: int, order_cols: tuple[str, ...], quiet_ms: int | N
         if batch.empty:
             return
         batch = batch.sort_values(list(order_cols), kind="stable")
+        times, segs, poss, last_ms = [], [], [], None
         if state.exists:
             times, segs, poss, last_ms = state.get
-        else:
-            times, segs, poss, last_ms = [], [], [], None
+            if quiet_ms is not None and last_ms + quiet_ms < state.getCurrentWatermarkMs():
+                # Quiet for too long, though the timeout had no batch to fire
+                # in: the track starts afresh.
+                times, segs, poss, last_ms = [], [], [], None
         t = np.concatenate([np.asarray(times, dtype=np.int64), batch["time"].to_numpy(np.int64)])
         s = np.concatenate([np.asarray(segs, dtype=np.int64), batch["seg"].to_numpy(np.int64)])
         p = np.concatenate([np.asarray(poss, dtype=np.int64), batch["pos"].to_numpy(np.int64)])
         out = _alert_rows(key, t, s, p, len(times), matching)
-        newest_ms = int(batch["time"].max()) * 1000
+        newest_ms = int(batch["time"].max()) * 1000 + origin_ms
         last_ms = newest_ms if last_ms is None else max(int(last_ms), newest_ms)
         state.update(
             (t[-_KEEP:].tolist(), s[-_KEEP:].tolist(), p[-_KEEP:].tolist(), last_ms)
@@ -114,22 +129,24 @@ def live_accidents(
     delay: str = "1 hour",
     matching: int = 3,
     order_cols: tuple[str, ...] = ("seq",),
+    origin_seconds: int = PERIOD_ORIGIN,
 ) -> DataFrame:
     """Alerts on an unbounded stream, forgetting tracks that have gone quiet.
 
-    Event time is the report's ``time``; the watermark trails the newest event
-    time by ``delay``. A track whose newest report lies ``quiet_seconds``
+    Event time is the report's ``time`` counted from ``origin_seconds`` (the
+    start of the observed period as Unix seconds); the watermark trails the
+    newest event time by ``delay``. A track whose newest report lies ``quiet_seconds``
     behind the watermark loses its saved reports, so state stays bounded by
     the tracks active in the recent past. Reports older than the watermark
     are dropped, and a track that resumes after expiry starts a new window.
     """
     cols = list(dict.fromkeys(TRACK + list(order_cols) + ["time", "seg", "pos"]))
-    timed = reports.select(*cols).withColumn("event_time", F.timestamp_seconds("time"))
+    timed = reports.select(*cols).withColumn("event_time", period_event_time(origin_seconds))
     return (
         timed.withWatermark("event_time", delay)
         .groupBy(*TRACK)
         .applyInPandasWithState(
-            _track_windows(matching, tuple(order_cols), quiet_seconds * 1000),
+            _track_windows(matching, tuple(order_cols), quiet_seconds * 1000, origin_seconds * 1000),
             ACCIDENT_SCHEMA,
             _STATE_SCHEMA,
             "append",

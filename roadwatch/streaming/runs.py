@@ -37,7 +37,7 @@ from roadwatch.sources.lines import (
     quarantine_lines,
 )
 from roadwatch.sources.results import format_lines, write_single_file
-from roadwatch.streaming.accidents import stream_accidents
+from roadwatch.streaming.accidents import PERIOD_ORIGIN, period_event_time, stream_accidents
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -123,15 +123,17 @@ def live_avg_speed_fines(
     seg_begin: int = ZONE_BEGIN,
     seg_end: int = ZONE_END,
     gap_seconds: int = SESSION_GAP,
+    origin_seconds: int = PERIOD_ORIGIN,
 ) -> DataFrame:
     """Average-speed fines on an unbounded stream, for an append-mode sink.
 
-    The watermark trails the newest event time by ``delay``. A fine is
+    Event time counts ``time`` from ``origin_seconds``; the watermark trails
+    the newest event time by ``delay``. A fine is
     emitted once the watermark passes its session's end plus the gap, and
     state for that session is dropped; reports older than the watermark are
     dropped as too late.
     """
-    timed = reports.withColumn("event_time", F.timestamp_seconds("time")).withWatermark(
+    timed = reports.withColumn("event_time", period_event_time(origin_seconds)).withWatermark(
         "event_time", delay
     )
     return avg_speed_fines(timed, limit, seg_begin, seg_end, gap_seconds)
