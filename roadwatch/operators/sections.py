@@ -24,10 +24,12 @@ from roadwatch.schemas import AVG_SPEED_FINE_COLUMNS, TRACK
 AVG_SPEED_LIMIT = 60
 ZONE_BEGIN = 52
 ZONE_END = 56
-# The session gap in units of ``time``. The original job handed seconds to an
-# API expecting milliseconds, so its "60 second" gap spans 60000 seconds.
+# The session gap in units of ``time`` (seconds): a vehicle's reports more
+# than this far apart belong to separate passes. The default keeps all
+# reports of a day in one pass; the short gap splits at any pause over a
+# minute.
 SESSION_GAP = 60000
-INTENDED_SESSION_GAP = 60
+SHORT_SESSION_GAP = 60
 
 
 def in_zone(reports: DataFrame, seg_begin: int = ZONE_BEGIN, seg_end: int = ZONE_END) -> DataFrame:
@@ -291,4 +293,4 @@ FROM speeds WHERE lo_seg = 52 AND hi_seg = 56 AND mph > 60
 # What avg_speed_fines returns, stated over the position_reports table.
 AVG_SPEED_FINES_SQL = _fines_sql(SESSION_GAP)
 # What avg_speed_fines returns with the 60-second session gap.
-AVG_SPEED_FINES_SHORT_GAP_SQL = _fines_sql(INTENDED_SESSION_GAP)
+AVG_SPEED_FINES_SHORT_GAP_SQL = _fines_sql(SHORT_SESSION_GAP)

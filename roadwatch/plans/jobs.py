@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import EVENT_ORDER, accidents
 from roadwatch.operators.sections import (
-    INTENDED_SESSION_GAP,
+    SHORT_SESSION_GAP,
     avg_speed_fines,
     section_speeds,
     session_endpoints,
@@ -59,7 +59,7 @@ def run_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_avg_speed_fines_short_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average-speed fines with passes split by gaps of more than 60 s."""
-    return avg_speed_fines(position_reports(spark, tables_dir), gap_seconds=INTENDED_SESSION_GAP)
+    return avg_speed_fines(position_reports(spark, tables_dir), gap_seconds=SHORT_SESSION_GAP)
 
 
 def run_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
