@@ -250,12 +250,13 @@ def _record_lines(spark: SparkSession, offsets: str, batch_id: int, total: int)
         stream.close()
 
 
-def _numbered_batch(batch: DataFrame, base: int) -> tuple[DataFrame, int]:
+def _numbered_batch(batch: DataFrame, base: int) -> tuple[DataFrame, DataFrame, int]:
     """Give a micro-batch's lines ``line_id`` = lines before + rank in the batch.
 
     Files are ranked by name. The per-file counts have one row per file of the
     micro-batch, a number the source's ``maxFilesPerTrigger`` bounds, so they
-    are broadcast.
+    are broadcast. Returns the numbered lines, the cached per-file starts (to
+    release after use) and the running line count after this batch.
     """
     per_file = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
@@ -270,7 +271,7 @@ def _numbered_batch(batch: DataFrame, base: int) -> tuple[DataFrame, int]:
         "file_name",
         "line",
     )
-    return numbered, base + int(total)
+    return numbered, starts, base + int(total)
 
 
 def start_line_ingest(
@@ -294,9 +295,10 @@ def start_line_ingest(
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        starts = None
         try:
             base = _lines_before(spark, offsets, batch_id)
-            numbered, total = _numbered_batch(cached, base)
+            numbered, starts, total = _numbered_batch(cached, base)
             part = f"batch_id={batch_id}"
             if quarantine is None:
                 parsed = parse_lines(numbered, "line_id")
@@ -309,6 +311,8 @@ def start_line_ingest(
                 reports.write.mode("overwrite").parquet(f"{table}/{part}")
             _record_lines(spark, offsets, batch_id, total)
         finally:
+            if starts is not None:
+                starts.unpersist()
             cached.unpersist()
 
     return (
