@@ -32,7 +32,7 @@ from roadwatch.operators.speeding import speed_fines
 from roadwatch.schemas import ACCIDENTS_FILE, AVG_SPEED_FINES_FILE, SPEED_FINES_FILE
 from roadwatch.sources.lines import (
     REPORT_COLUMNS,
-    _fail_on_malformed,
+    fail_on_malformed,
     parse_lines,
     quarantine_lines,
 )
@@ -211,7 +211,7 @@ def text_report_stream(lines: DataFrame) -> DataFrame:
     """
     keyed = lines.withColumn("seq", F.struct("file_name", "line_no"))
     parsed = parse_lines(keyed, "seq", cast_seq=False, keep=("file_name", "line_no"))
-    return _fail_on_malformed(parsed).drop("valid", "reason", "line")
+    return fail_on_malformed(parsed).drop("valid", "reason", "line")
 
 
 # --- line ingest with arrival numbers -------------------------------------------------
@@ -302,7 +302,7 @@ def start_line_ingest(
             part = f"batch_id={batch_id}"
             if quarantine is None:
                 parsed = parse_lines(numbered, "line_id")
-                _fail_on_malformed(parsed).select(*REPORT_COLUMNS).write.mode("overwrite").parquet(
+                fail_on_malformed(parsed).select(*REPORT_COLUMNS).write.mode("overwrite").parquet(
                     f"{table}/{part}"
                 )
             else:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.schemas import POSITION_REPORT_SCHEMA
+from roadwatch.sources.lines import folder_path
 
 _BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -47,9 +48,7 @@ def line_file_stream(
     from 1 within the file. Only ``\\n`` ends a line, and the empty piece
     after a final line break is not a line.
     """
-    from roadwatch.sources.lines import _folder_path
-
-    prefix = _folder_path(spark, folder)
+    prefix = folder_path(spark, folder)
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
