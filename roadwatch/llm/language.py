@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
 # Characters that are hashed together; bounds a task's memory.
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 
 _letters: list[np.ndarray] = []
 

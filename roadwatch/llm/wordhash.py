@@ -15,9 +15,9 @@ import pyarrow as pa
 SEPARATORS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 # Bytes hashed at once; bounds the memory of the 8-byte products per input byte.
-_BLOCK = 1 << 20
-# Text bytes of the documents handled together.
-_SLICE = 4 << 20
+_BLOCK = 1 << 17
+# Text bytes of the documents handled together: about a megabyte.
+_SLICE = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 
