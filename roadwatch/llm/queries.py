@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import decontaminate, mixing
 from roadwatch.llm.language import detected, train_language_model
 from roadwatch.llm.near_duplicates import near_duplicates
+from roadwatch.llm.prefix_tokens import prefix_tokens
 from roadwatch.llm.sharding import shuffled_shards
 from roadwatch.llm.staging import staged
+from roadwatch.llm.token_files import read_token_files, write_token_files
+from roadwatch.llm.url_reputation import ALLOW, BLOCK, judged_pages
+from roadwatch.workspace import new_run_folder
 
 SHARDS = 24
+PAGE_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -69,3 +76,31 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with changed numbers, units or names too."""
     return decontaminate.benchmark_leaks(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counts = prefix_tokens(_table(spark, sf_dir, "documents"), path)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place, length and checksum, as read back from token-id files."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = new_run_folder(spark, "tokens")
+    write_token_files(_table(spark, sf_dir, "documents"), folder, path, end_id=1)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether to crawl every page: by rules, else by how the documents of its host were labelled.
+
+    A page's address ends in the number of the document that was taken from it.
+    """
+    number = F.regexp_extract("url", r"/(\d{1,18})(?:\.html|/)?(?:[?#].*)?$", 1)
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url", number.try_cast("long").alias("doc_id"))
+    bad = F.when((F.col("toxic") == 1) | (F.col("quality") == 0), 1).when(F.col("toxic") == 0, 0)
+    labels = _table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
+    judged = judged_pages(pages.join(labels, "doc_id", "left"), PAGE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
