@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from roadwatch.llm import decontaminate, mixing
 from roadwatch.llm.language import detected, train_language_model
 from roadwatch.llm.near_duplicates import near_duplicates
+from roadwatch.llm.neighbours import nearest_neighbours
 from roadwatch.llm.prefix_tokens import prefix_tokens
+from roadwatch.llm.repeated_lines import repeated_lines
 from roadwatch.llm.sharding import shuffled_shards
 from roadwatch.llm.staging import staged
 from roadwatch.llm.token_files import read_token_files, write_token_files
@@ -104,3 +106,14 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = _table(spark, sf_dir, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
     judged = judged_pages(pages.join(labels, "doc_id", "left"), PAGE_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 vectors nearest to every hundredth one, out of all."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of documents that an earlier document, or the same one, already has."""
+    return repeated_lines(_table(spark, sf_dir, "documents"))

@@ -79,14 +79,19 @@ def text_slices(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarra
         start = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the ``len + 1`` word offsets of the texts."""
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _IS_SEPARATOR
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the ``len + 1`` word offsets of the texts.
+
+    ``separator`` tells for each of the 256 bytes whether it parts words.
+    """
     hashes, starts = [], []
     text_starts = offsets[:-1]
     pos, n = 0, len(data)
     while pos < n:
-        end = _block_end(data, text_starts, pos, n)
-        inside = ~_IS_SEPARATOR[data[pos:end]]
+        end = _block_end(data, text_starts, pos, n, separator)
+        inside = ~separator[data[pos:end]]
         opens = np.ones(end - pos, bool)
         opens[1:] = ~inside[:-1]
         first = text_starts[np.searchsorted(text_starts, pos) : np.searchsorted(text_starts, end)] - pos
@@ -106,12 +111,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def _block_end(data: np.ndarray, text_starts: np.ndarray, pos: int, n: int) -> int:
+def _block_end(data: np.ndarray, text_starts: np.ndarray, pos: int, n: int, separator: np.ndarray) -> int:
     """The end of the block that starts at ``pos``: never inside a word."""
     size = _BLOCK
     while pos + size < n:
         end = pos + size
-        gaps = np.flatnonzero(_IS_SEPARATOR[data[end - min(size, 4096) : end]])
+        gaps = np.flatnonzero(separator[data[end - min(size, 4096) : end]])
         if len(gaps):
             return end - min(size, 4096) + int(gaps[-1]) + 1
         k = int(np.searchsorted(text_starts, end, side="right")) - 1
