@@ -8,11 +8,16 @@ full, only pieces seen since the last time it was full stay.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
-PIECES_KEPT = 400_000
+PIECES_KEPT = 300_000
+# Letters or digits with marks behind them, which byte-pair tokenizers part; no
+# apostrophe, which may begin a contraction, and no "<", which may begin a special
+# string.
+LETTERS_AND_MARKS = re.compile(r"([^\W_]+)([!#$%&()*+,\-./:;=?@\[\]^_`{|}~]+)")
 
 
 class PieceMemory(dict):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadwatch.llm.pieces import PieceMemory, definition_of, loaded
+from roadwatch.llm.pieces import LETTERS_AND_MARKS, PieceMemory, definition_of, loaded
 from roadwatch.llm.wordhash import text_slices
 
 # White space next to a space: the words of such a text are not just one space apart.
@@ -27,9 +27,6 @@ _WIDE_GAP = re.compile(r"\s | \s|^ | $")
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 # Contractions whose first two characters alone are two words.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-# Letters or digits with marks behind them; no apostrophe, which may begin a
-# contraction, and no "<", which may begin a special string.
-_MARKED = re.compile(r"([^\W_]+)([!#$%&()*+,\-./:;=?@\[\]^_`{|}~]+)")
 # Letters below this one take one or two bytes.
 LATIN_END = "\u0250"
 
@@ -83,7 +80,7 @@ class PrefixCounter:
         before, gap, line = piece.partition("\n")
         if gap and before and line and not before[-1].isspace() and not line[0].isspace():
             return self.later[before] + b"\x01" + self.line_changes(line)
-        marked = _MARKED.fullmatch(piece)
+        marked = LETTERS_AND_MARKS.fullmatch(piece)
         if marked:
             return self.later[marked[1]] + self.first[marked[2]]
         if piece.isalpha() and max(piece) < LATIN_END:
@@ -92,7 +89,7 @@ class PrefixCounter:
 
     def line_changes(self, line: str) -> bytes:
         """Changes of a piece at the start of a line."""
-        marked = _MARKED.fullmatch(line)
+        marked = LETTERS_AND_MARKS.fullmatch(line)
         return self.first[marked[1]] + self.first[marked[2]] if marked else self.first[line]
 
     def latin_changes(self, piece: str) -> bytes:

@@ -14,8 +14,10 @@ half-written ones; a line feed follows each segment.
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roadwatch.llm.pieces import PieceMemory, definition_of, loaded
+from roadwatch.llm.pieces import LETTERS_AND_MARKS, PieceMemory, definition_of, loaded
 from roadwatch.llm.staging import staged
 from roadwatch.llm.wordhash import text_slices
 
@@ -40,6 +42,10 @@ SEGMENT_BYTES = 4 << 20
 FILE_TEXT_BYTES = 32 << 20
 
 
+# A stop or comma behind another mark, with which it may be one token.
+_STACKED = re.compile(r"(?:[^\w ]|_)[.,]\s")
+
+
 class IdEncoder:
     """Token ids of texts, for tokenizers that drop white space and never join words over it."""
 
@@ -48,13 +54,17 @@ class IdEncoder:
         self.pieces = PieceMemory(self.encoded)
 
     def encoded(self, piece: str) -> bytes:
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha():
-            return self.pieces[piece[:-1]] + self.pieces[piece[-1]]
-        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        marked = LETTERS_AND_MARKS.fullmatch(piece)
+        if marked:
+            return self.pieces[marked[1]] + self.pieces[marked[2]]
+        return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))
+        text = text.replace("\n", " ")
+        if not _STACKED.search(text):  # stops and commas are words of their own, so words with and without are one
+            text = text.replace(", ", " , ").replace(". ", " . ")
+        return b"".join(map(self.pieces.__getitem__, text.split(" ")))
 
 
 def dictionary_hash(dictionary: bytes) -> int:
@@ -86,7 +96,7 @@ def write_token_files(
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = loaded(IdEncoder, definition.value)
         for batch in batches:
-            ids = [encoder.ids(t)[: 4 * SAMPLE_IDS] for t in batch.column(0).to_pylist()]
+            ids = [i[: 4 * SAMPLE_IDS] for i in map(encoder.ids, batch.column(0).to_pylist())]
             yield pa.record_batch([pa.array(ids, pa.binary())], names=["ids"])
 
     part = F.pmod(F.xxhash64(F.lit("dictionary"), "id"), F.lit(max(total["n"] // SAMPLE_DOCUMENTS, 1))) == 0
@@ -97,14 +107,14 @@ def write_token_files(
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = loaded(IdEncoder, definition.value)
-        compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary.value)).compress
+        compress = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary.value)).compress
         index, frames, size = [], [], 0
         for batch in batches:
             for part, _, _ in text_slices(batch.column(1)):
                 length = part.stop - part.start
                 texts = batch.column(1).slice(part.start, length).to_pylist()
-                for doc, text in zip(batch.column(0).slice(part.start, length).to_pylist(), texts):
-                    ids = encoder.ids(text) + end
+                for doc, ids in zip(batch.column(0).slice(part.start, length).to_pylist(), map(encoder.ids, texts)):
+                    ids += end
                     frames.append(compress(ids))
                     size += len(frames[-1])
                     index.append((doc if doc is not None else NO_ID, len(ids) // 4, size))
