@@ -52,8 +52,13 @@ class IdEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.pieces = PieceMemory(self.encoded)
+        self.folds_case = tokenizer.encode("A", add_special_tokens=False).ids == tokenizer.encode("a", add_special_tokens=False).ids
 
     def encoded(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isalpha():  # one word, which needs no normalisation but for its case
+            if self.folds_case and not piece.islower():
+                return self.pieces[piece.lower()]
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
         marked = LETTERS_AND_MARKS.fullmatch(piece)
         if marked:
             return self.pieces[marked[1]] + self.pieces[marked[2]]
