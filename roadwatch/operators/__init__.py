@@ -14,12 +14,11 @@ from roadwatch.operators.sections import (
     zone_traversals,
 )
 from roadwatch.operators.speeding import over_limit, project_speed_fine, speed_fines
-from roadwatch.operators.tracks import chunk_heavy_tracks, vehicle_tracks
+from roadwatch.operators.tracks import vehicle_tracks, with_slices
 
 __all__ = [
     "accidents",
     "avg_speed_fines",
-    "chunk_heavy_tracks",
     "fast_traversals",
     "in_zone",
     "over_limit",
@@ -32,6 +31,7 @@ __all__ = [
     "speed_fines",
     "stopped_windows",
     "vehicle_tracks",
+    "with_slices",
     "with_event_time",
     "zone_session_summary",
     "zone_sessions",

@@ -23,12 +23,15 @@ from roadwatch.operators.sections import (
 from roadwatch.operators.speeding import speed_fines
 from roadwatch.operators.tracks import vehicle_tracks
 from roadwatch.plans.runs import (
+    land_reports,
     quarantine_uploads,
     traffic_run,
     traffic_table_run,
     upload_results_after_quarantine,
 )
+from roadwatch.schemas import ACCIDENTS_FILE, AVG_SPEED_FINES_FILE, SPEED_FINES_FILE
 from roadwatch.sources.lines import ingest_reports
+from roadwatch.sources.results import write_results
 from roadwatch.workspace import new_run_folder
 
 
@@ -47,14 +50,24 @@ def gateway_lines(spark: SparkSession, tables_dir: str, table: str = "report_lin
     return load_table(spark, tables_dir, table).select(F.col("line_id").alias("seq"), "line")
 
 
+def published(result: DataFrame, file_name: str) -> DataFrame:
+    """Land a result, write its text file from the landed rows, and return those rows.
+
+    The file is one headerless ``file_name`` in the run's folder.
+    """
+    landed, folder = land_reports(result, file_name.partition(".")[0])
+    write_results({file_name: landed}, f"{folder}-file")
+    return landed
+
+
 def run_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One fine per report above 90 mph."""
-    return speed_fines(position_reports(spark, tables_dir))
+    """One fine per report above 90 mph, written as ``speedfines.csv`` too."""
+    return published(speed_fines(position_reports(spark, tables_dir)), SPEED_FINES_FILE)
 
 
 def run_avg_speed_fines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One fine per zone pass over 52-56 averaging more than 60 mph."""
-    return avg_speed_fines(position_reports(spark, tables_dir))
+    """One fine per zone pass over 52-56 averaging more than 60 mph, written as ``avgspeedfines.csv`` too."""
+    return published(avg_speed_fines(position_reports(spark, tables_dir)), AVG_SPEED_FINES_FILE)
 
 
 def run_avg_speed_fines_short_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,8 +76,8 @@ def run_avg_speed_fines_short_gap(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stopped-vehicle alerts: three equal positions, then any fourth report."""
-    return accidents(position_reports(spark, tables_dir))
+    """Stopped-vehicle alerts: three equal positions, then any fourth report; written as ``accidents.csv`` too."""
+    return published(accidents(position_reports(spark, tables_dir)), ACCIDENTS_FILE)
 
 
 def run_accidents_four_equal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,7 +79,6 @@ ACCIDENT_SCHEMA = T.StructType(
 SPEED_FINES_FILE = "speedfines.csv"
 AVG_SPEED_FINES_FILE = "avgspeedfines.csv"
 ACCIDENTS_FILE = "accidents.csv"
-RESULT_FILES = (SPEED_FINES_FILE, AVG_SPEED_FINES_FILE, ACCIDENTS_FILE)
 
 # The landed report table: typed reports plus their arrival wall-clock time.
 POSITION_REPORT_SCHEMA = T.StructType(

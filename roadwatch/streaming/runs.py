@@ -49,7 +49,14 @@ def start_append(
     fmt: str = "parquet",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append a stream's rows to a file sink at ``path``."""
+    """Append a stream's rows to a file sink at ``path``.
+
+    A new checkpoint needs a new folder: the sink's log in a used one would take
+    the new run's first batches for old ones and skip them.
+    """
+    spark = result.sparkSession
+    if _exists(spark, f"{path}/_spark_metadata") and not _exists(spark, checkpoint):
+        raise ValueError(f"{path} holds the output of another run; give this run a folder of its own")
     return (
         result.writeStream.format(fmt)
         .outputMode("append")
@@ -195,7 +202,7 @@ def read_traffic_outputs(spark: SparkSession, out_folder: str) -> DataFrame:
         path = f"{out}/{name}"
         if _exists(spark, path):
             frames.append(
-                spark.read.text(path).select(F.lit(name).alias("file"), F.col("value").alias("line"))
+                spark.read.option("lineSep", "\n").text(path).select(F.lit(name).alias("file"), F.col("value").alias("line"))
             )
     result = spark.createDataFrame([], "file string, line string")
     for frame in frames:

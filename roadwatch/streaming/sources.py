@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.schemas import POSITION_REPORT_SCHEMA
-from roadwatch.sources.lines import folder_path
+from roadwatch.sources.lines import after_folder, folder_path
 
 _BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -57,8 +57,8 @@ def line_file_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder).select(
-        F.expr(f"substring(path, instr(path, '{prefix}') + {len(prefix)})").alias("file_name"),
-        F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("pieces"),
+        after_folder(F.col("path"), prefix).alias("file_name"),
+        F.split(F.col("content").cast("string"), "\n", -1).alias("pieces"),
     )
     return files.select(
         "file_name",

@@ -36,13 +36,6 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/roadwatch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared root if it is not yet set."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark))
-
-
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder that ``new_run_folder`` handed out earlier in this run."""
     marker = f"{shared_root(spark)}/roadwatch/"

@@ -14,7 +14,7 @@ import pytest
 
 from roadwatch.operators.accidents import EVENT_ORDER, accidents
 from roadwatch.operators.sections import avg_speed_fines, session_endpoints
-from roadwatch.operators.tracks import find_heavy_tracks, vehicle_tracks
+from roadwatch.operators.tracks import vehicle_tracks, with_slices
 from roadwatch.schemas import REPORT_SCHEMA
 
 IDS = ["0", "7", "007", "t5", "T5", "a ", "a", "", "é1"]
@@ -105,11 +105,18 @@ def test_accidents_match_model(spark, seed, partitions):
     df = spark.createDataFrame(rows, REPORT_SCHEMA).repartition(partitions)
     expected = model_accidents(rows, lambda r: r[0])
     assert Counter(tuple(r) for r in accidents(df).collect()) == expected
-    # Cutting every track of more than 40 rows into chunks changes nothing.
-    assert find_heavy_tracks(df, "seq", 40)
+    # Cutting the table into slices of about 40 rows changes nothing.
     assert Counter(tuple(r) for r in accidents(df, rows_per_chunk=40).collect()) == expected
 
 
+def test_slices_are_even_where_values_are_not(spark):
+    # Of 10,000 rows, 99% lie in the first hundredth of the range.
+    values = [(k if k < 9900 else 10_000 * (k - 9800),) for k in range(10_000)]
+    sliced = with_slices(spark.createDataFrame(values, "seq long"), "seq", 500)
+    sizes = [r["count"] for r in sliced.groupBy("chunk").count().collect()]
+    assert len(sizes) == 20 and max(sizes) <= 750
+
+
 @pytest.mark.parametrize("seed", [4, 5])
 def test_accident_variants_match_model(spark, seed):
     rows = random_reports(seed)

@@ -7,6 +7,8 @@ import pytest
 from roadwatch.operators.accidents import accidents
 from roadwatch.operators.sections import avg_speed_fines
 from roadwatch.operators.speeding import speed_fines
+from roadwatch.plans import jobs
+from roadwatch.sources.results import format_lines, read_result_lines, write_results
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +33,21 @@ def test_zone_filter_reaches_the_scan(reports):
     assert "Python" not in plan
 
 
-def test_accidents_shuffle_once_without_heavy_tracks(reports):
-    plan = _plan(accidents(reports))
-    assert plan.count("Exchange") == 1
+def test_sliced_tracks_keep_batch_plans_on_the_jvm(reports):
+    plan = _plan(accidents(reports, rows_per_chunk=50))
     assert "Python" not in plan
 
 
-def test_cut_tracks_keep_batch_plans_on_the_jvm(reports):
-    plan = _plan(accidents(reports, rows_per_chunk=50))
-    assert "Python" not in plan
+def test_single_results_are_written_as_files_too(spark, data_dir, monkeypatch):
+    written = {}
+    write = jobs.write_results
+    monkeypatch.setattr(jobs, "write_results", lambda results, folder: written.update(write(results, folder)))
+    for job, name in ((jobs.run_speed_fines, "speedfines.csv"), (jobs.run_accidents, "accidents.csv")):
+        rows = job(spark, os.path.join(data_dir, "sf0.001"))
+        lines = spark.read.text(written[name])
+        assert sorted(lines.collect()) == sorted(format_lines(rows).collect())
+
+
+def test_carriage_return_in_an_id_stays_in_its_line(spark, scratch):
+    fines = spark.createDataFrame([(1, "a\rb")], "time int, vid string")
+    assert read_result_lines(spark, write_results({"x.csv": fines}, scratch)).collect() == [("x.csv", "1,a\rb")]

@@ -9,6 +9,8 @@ import random
 import time
 from collections import Counter
 
+import pytest
+
 from roadwatch.operators.accidents import accidents
 from roadwatch.operators.sections import avg_speed_fines
 from roadwatch.schemas import ACCIDENT_SCHEMA, AVG_SPEED_FINE_SCHEMA, POSITION_REPORT_SCHEMA
@@ -160,3 +162,24 @@ def test_live_accidents_expire_quiet_tracks(spark, scratch):
     # Within the first stop: windows ending on reports 4 and 5 (a report at
     # time 0 counts). After expiry the two late reports alone fill no window.
     assert got == [(0, 90), (30, 120)]
+
+
+def test_a_new_run_refuses_the_folder_of_another(spark, scratch):
+    inbox = Inbox(spark, f"{scratch}/in")
+    inbox.add_reports(_reports(n=50))
+    alerts = stream_accidents(report_stream(spark, inbox.folder))
+    await_all([start_append(alerts, f"{scratch}/out", f"{scratch}/checkpoint-1")])
+    await_all([start_append(alerts, f"{scratch}/out", f"{scratch}/checkpoint-1")])  # a restart may go on
+    with pytest.raises(ValueError, match="another run"):
+        start_append(alerts, f"{scratch}/out", f"{scratch}/checkpoint-2")
+
+
+def test_bytes_that_are_no_text_do_not_stop_a_quarantine(spark, scratch):
+    # Deliberately broken for the test: the second line holds a byte that is not UTF-8.
+    os.makedirs(f"{scratch}/it's in")
+    with open(f"{scratch}/it's in/a.txt", "wb") as file:
+        file.write(b"0,a,95,0,1,0,10,16100\n0,b\xff,x,0,1,0,10,16100\n")
+    lines = line_file_stream(spark, f"{scratch}/it's in")
+    await_all([start_line_ingest(lines, f"{scratch}/table", f"{scratch}/checkpoint", f"{scratch}/bad")])
+    assert read_landed(spark, f"{scratch}/table", "seq long").count() == 1
+    assert [r.file_name for r in read_landed(spark, f"{scratch}/bad", "line_id long").collect()] == ["a.txt"]
