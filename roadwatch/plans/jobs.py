@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import EVENT_ORDER, accidents
+from roadwatch.operators.incidents import stopped_vehicle_incidents
 from roadwatch.operators.sections import (
     SHORT_SESSION_GAP,
     avg_speed_fines,
@@ -21,6 +22,7 @@ from roadwatch.operators.sections import (
     zone_traversals,
 )
 from roadwatch.operators.speeding import speed_fines
+from roadwatch.operators.summaries import fine_notices, lateness_profile, segment_traffic, zone_pass_counts
 from roadwatch.operators.tracks import vehicle_tracks
 from roadwatch.plans.runs import (
     land_reports,
@@ -90,6 +92,31 @@ def run_accidents_event_order(spark: SparkSession, tables_dir: str) -> DataFrame
     return accidents(position_reports(spark, tables_dir), order_by=EVENT_ORDER)
 
 
+def run_stopped_vehicle_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per stop of a vehicle that raised alerts."""
+    return stopped_vehicle_incidents(position_reports(spark, tables_dir))
+
+
+def run_segment_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles and mean speed of every segment in each five minutes."""
+    return segment_traffic(position_reports(spark, tables_dir))
+
+
+def run_zone_pass_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zone passes per expressway, direction and hour of the day."""
+    return zone_pass_counts(position_reports(spark, tables_dir))
+
+
+def run_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports by the minutes that they arrive late."""
+    return lateness_profile(position_reports(spark, tables_dir))
+
+
+def run_fine_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One notice per fined vehicle."""
+    return fine_notices(position_reports(spark, tables_dir))
+
+
 def run_vehicle_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report count of every track."""
     return vehicle_tracks(position_reports(spark, tables_dir))
