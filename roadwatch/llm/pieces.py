@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
-PIECES_KEPT = 300_000
+PIECES_KEPT = 120_000
 # Letters or digits with marks behind them, which byte-pair tokenizers part; no
 # apostrophe, which may begin a contraction, and no "<", which may begin a special
 # string.
