@@ -38,8 +38,8 @@ SAMPLE_DOCUMENTS = 2_000
 SAMPLE_IDS = 2_000
 DICTIONARY_BYTES = 1 << 16
 # Compressed bytes after which a segment ends, and text bytes a file is planned for.
-SEGMENT_BYTES = 4 << 20
-FILE_TEXT_BYTES = 32 << 20
+SEGMENT_BYTES = 1 << 19
+FILE_TEXT_BYTES = 16 << 20
 
 
 # A stop or comma behind another mark, with which it may be one token.
