@@ -1,21 +1,28 @@
 """Find benchmark items inside documents, re-parameterised ones included.
 
-Numbers, units and names inside sentences are replaced by typed placeholders, so
-"Ada paid 12 km" and "Max paid 7 km" have one template. Windows of template words
-are hashed and joined between documents and benchmark. Each run of matching
-windows at one distance is an occurrence; it counts only if its slots are
-consistent: one value of the item stands for one value in the document
-throughout. All steps are DataFrame expressions.
+Numbers, units and names are typed slots, so "Ada paid 12 km" and "Max paid 7 km"
+have one template. Which words are names shows in their capitals only, so texts
+are read in several forms, from one without names to one in which every
+capitalised word is a slot. Windows of words in each form are hashed and joined
+between documents and benchmark. Wherever one matches, the whole item is laid
+beside the document and compared word by word: equal words match whatever their
+case, and a changed slot matches if its value is replaced alike elsewhere. All
+steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.llm.staging import staged
 
-NUMBER, UNIT, NAME = "0", "1", "2"
+# Kinds of slots. A capital is a capitalised word that may be a name or begin a sentence.
+NUMBER, UNIT, NAME, CAPITAL = "0", "1", "2", "3"
+# Forms of a text: the kinds below the form are placeholders, all other words are literal.
+LITERAL, NUMBERS, NAMES, CAPITALS = "0", "2", "3", "4"
 # Unit words that count as a slot after a number.
 UNITS = (
     "km|m|cm|mm|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|tons?|l|ml|lit(?:er|re)s?|gallons?"
@@ -27,34 +34,38 @@ OPEN, CLOSE = "\u0001", "\u0002"
 BROADCAST_WINDOWS = 1_000_000
 
 
-def template_words(text: Column, with_values: bool = False) -> Column:
-    """The template of a text as an array of lower-case words and placeholders.
+def slotted_words(text: Column) -> Column:
+    """A text as an array of lower-case words; a slot has its kind and a mark before its value.
 
-    With ``with_values``, a placeholder carries its value behind a mark. A name is
-    a capitalised word that follows a lower-case word or a comma.
+    A name is a capitalised word that follows a lower-case word or a comma.
     """
 
     def slot(kind: str, value: str) -> str:
-        return f" {kind}{OPEN}{value}{CLOSE} " if with_values else f" {kind} "
+        return f" {kind}{OPEN}{value}{CLOSE} "
 
     text = F.translate(text.cast("string"), OPEN + CLOSE, "  ")
     text = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", slot(NUMBER, "$0"))
-    after_number = rf"(?<=[0{CLOSE}] ) ?(?:{UNITS})(?![\p{{L}}\p{{N}}])"
-    text = F.regexp_replace(text, after_number, slot(UNIT, "$0"))
+    after_number = rf"(?<={CLOSE} )[\s-]*((?i:{UNITS}))(?![\p{{L}}\p{{N}}])"
+    text = F.regexp_replace(text, after_number, slot(UNIT, "$1"))
     text = F.regexp_replace(text, r"(?<=[\p{Ll},] )\p{Lu}\p{L}*", slot(NAME, "$0"))
-    word = rf"[012]{OPEN}[^{CLOSE}]*|\p{{L}}+" if with_values else r"[012]|\p{L}+"
-    return F.regexp_extract_all(F.lower(text), F.lit(word), F.lit(0))
+    text = F.regexp_replace(text, rf"(?<![\p{{L}}{OPEN}])\p{{Lu}}\p{{L}}*", slot(CAPITAL, "$0"))
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[0-3]{OPEN}[^{CLOSE}]*|\p{{L}}+"), F.lit(0))
+
+
+def _in_form(word: Column, form: str) -> Column:
+    """The word's placeholder or value. Slots sort by their kind, before all other words."""
+    kind = F.least(F.substring(word, 1, 1), F.lit(NAME))
+    return F.when(word < form, kind).otherwise(F.substring_index(word, OPEN, -1))
 
 
-def template_windows(rows: DataFrame, words: int) -> DataFrame:
-    """Explode ``words`` (an array) into ``at``, ``window``: the hash of each run of so many words."""
+def _window_hashes(words: str, form: str, length: int) -> Column:
+    """The hash of each run of ``length`` words in one form."""
 
     def windows(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(hashes) - (words - 1))
-        return F.when(F.size(hashes) >= words, F.transform(starts, lambda k: F.xxhash64(F.slice(hashes, k, words))))
+        starts = F.sequence(F.lit(1), F.size(hashes) - (length - 1))
+        return F.when(F.size(hashes) >= length, F.transform(starts, lambda k: F.xxhash64(F.slice(hashes, k, length))))
 
-    hashed = F.transform("words", lambda w: F.xxhash64(w))
-    return rows.select(*[c for c in rows.columns if c != "words"], F.posexplode(_once(hashed, windows)).alias("at", "window"))
+    return _once(F.transform(words, lambda w: F.xxhash64(_in_form(w, form))), windows)
 
 
 def _once(value: Column, use) -> Column:
@@ -62,6 +73,23 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _item_windows(items: DataFrame, words: int) -> DataFrame:
+    """``item_id``, ``item_at``, ``window``, ``form``, ``length`` of the windows to look for.
+
+    A window with more slots than other words would match too much as a template.
+    """
+
+    def windows(form: str, length: int, fit: Column, wanted) -> DataFrame:
+        hashes = F.posexplode(_window_hashes("words", form, length)).alias("item_at", "window")
+        text = F.filter(F.slice("words", F.col("item_at") + 1, length), lambda w: w >= F.greatest(F.lit(form), F.lit(NUMBERS)))
+        rows = items.where(fit).select("item_id", "words", hashes).where(wanted(F.size(text)))
+        return rows.select("item_id", "item_at", "window", F.lit(form).alias("form"), F.lit(length).alias("length"))
+
+    whole = F.size("words") >= words
+    found = [windows(form, words, whole, lambda text: text * 2 >= words) for form in (NUMBERS, NAMES)]
+    return reduce(DataFrame.union, found)
+
+
 def benchmark_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -75,45 +103,44 @@ def benchmark_leaks(
     """One row per document and benchmark item found in it.
 
     Columns: ``doc_id``, ``item_id``, ``matched_words`` (words of the item in
-    consistent occurrences), ``item_words`` and ``verbatim`` (whether every slot
-    has the item's own value). An item counts as found from ``min_words`` matched
-    words on, or all its words if it has fewer. Items of fewer than ``words``
-    words, or of slots mostly, cannot be told from ordinary prose and match
-    nothing; so do null and empty texts. Rows that repeat an id count together.
+    matching windows), ``item_words`` and ``verbatim`` (whether all matched words
+    are the item's own). An item counts as found from ``min_words`` matched words
+    on, or all its words if it has fewer. Items of fewer than ``words`` words or of
+    slots mostly, null and empty texts match nothing. Rows that repeat an id count together.
     """
-    items = benchmark.select(F.col(item_col).alias("item_id"), template_words(F.col(item_text_col), True).alias("valued"))
-    items = items.withColumn("words", F.transform("valued", _template_of)).distinct()
-    item_windows = (
-        template_windows(items.withColumn("item_words", F.size("words")).drop("valued"), words)
-        .join(_literal_windows(items, words), ["item_id", "at"])
-        .withColumnRenamed("at", "item_at")
-    )
-    item_windows = staged(item_windows.distinct(), "benchmark")
+    items = benchmark.select(F.col(item_col).alias("item_id"), slotted_words(F.col(item_text_col)).alias("words"))
+    items = staged(items.distinct(), "items")
+    item_windows = staged(_item_windows(items, words).distinct(), "benchmark")
+    wanted = sorted((r["length"], r["form"]) for r in item_windows.select("length", "form").distinct().collect())
+    item_windows = item_windows.select("item_id", "item_at", "window").distinct()
     if item_windows.count() <= BROADCAST_WINDOWS:
         item_windows = F.broadcast(item_windows)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    windows = template_windows(texts.select("doc_id", template_words(F.col("text")).alias("words")), words)
-    runs = (
-        windows.join(item_windows, "window")
-        .groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.sort_array(F.collect_set("item_at")).alias("item_at"))
-    )
-    runs = staged(runs, "runs")
-
-    found = texts.join(runs.select("doc_id").distinct(), "doc_id", "left_semi")
-    found = found.select("doc_id", template_words(F.col("text"), True).alias("doc_valued")).distinct()
-    slots = (
-        runs.join(found, "doc_id")
-        .join(items.select("item_id", "valued"), "item_id")
-        .withColumn("slots", _once(_paired(words), _judged))
-        .where("slots.consistent")
+    cut = texts.select("doc_id", slotted_words(F.col("text")).alias("words"))
+    none = F.array().cast("array<bigint>")
+    hashes = [F.coalesce(_window_hashes("words", form, length), none) for length, form in wanted] or [none]
+    names = [f"h{k}" for k in range(len(hashes))]
+    zipped = F.arrays_zip(*[h.alias(name) for h, name in zip(hashes, names)])
+    windows = cut.select("doc_id", F.posexplode(zipped).alias("at", "h"))
+    # Forms that agree on a window give one hash.
+    windows = windows.select("doc_id", "at", F.explode(F.array_distinct(F.array(*[F.col("h")[n] for n in names]))).alias("window"))
+    places = windows.join(item_windows, "window").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+    places = staged(places.distinct(), "places")
+
+    found = texts.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+    found = found.select("doc_id", slotted_words(F.col("text")).alias("doc_words")).distinct()
+    matches = (
+        places.join(found, "doc_id")
+        .join(items, "item_id")
+        .select("doc_id", "item_id", F.size("words").alias("item_words"), _once(_pairs(), lambda p: _matched(p, words)).alias("match"))
     )
     return (
-        slots.groupBy("doc_id", "item_id", "item_words")
+        matches.where(F.size("match.places") > 0)
+        .groupBy("doc_id", "item_id", "item_words")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_set(_covered(words))))).cast("long").alias("matched_words"),
-            F.bool_and("slots.verbatim").alias("verbatim"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("match.places")))).cast("long").alias("matched_words"),
+            F.bool_and("match.verbatim").alias("verbatim"),
         )
         .where(F.col("matched_words") >= F.least(F.lit(min_words), "item_words"))
         .select("doc_id", "item_id", "matched_words", F.col("item_words").cast("long"), "verbatim")
@@ -125,38 +152,65 @@ def without_leaks(docs: DataFrame, leaks: DataFrame, id_col: str = "doc_id") ->
     return docs.join(leaks.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_anti").select(docs.columns)
 
 
-def _template_of(valued: Column) -> Column:
-    return F.when(valued.contains(OPEN), F.substring(valued, 1, 1)).otherwise(valued)
+def _pairs() -> Column:
+    """Each word of the item with the document's word at the same place."""
 
+    def pair(word: Column, k: Column) -> Column:
+        other = F.get("doc_words", k + F.col("shift"))
+        item, doc = _in_form(word, LITERAL), F.coalesce(_in_form(other, LITERAL), F.lit(""))
+        return F.struct(
+            item.alias("item"),
+            doc.alias("doc"),
+            (item == doc).alias("same"),
+            ((item == doc) | F.coalesce(_in_form(word, CAPITALS) == _in_form(other, CAPITALS), F.lit(False))).alias("fits"),
+            (word < CAPITALS).alias("slot"),
+            ((item == doc) & (word >= NAMES)).alias("text"),
+        )
 
-def _literal_windows(items: DataFrame, words: int) -> DataFrame:
-    """Windows of which half the words or more are text, not slots."""
-    literal = F.transform("words", lambda w: F.when(w.isin(NUMBER, UNIT, NAME), 0).otherwise(1))
-    rows = items.withColumn("literal", literal).select("item_id", "literal", F.posexplode("words").alias("at", "w"))
-    here = F.aggregate(F.slice("literal", F.col("at") + 1, words), F.lit(0), lambda total, x: total + x)
-    return rows.where(here * 2 >= words).select("item_id", "at").distinct()
+    return F.transform("words", pair)
 
 
-def _covered(words: int) -> Column:
-    """Places of the item's words that lie in a matching window."""
-    return F.array_distinct(F.flatten(F.transform("item_at", lambda k: F.sequence(k, k + (words - 1)))))
+def _matched(pairs: Column, words: int) -> Column:
+    """``places`` of the item's words in matching windows, and whether they are ``verbatim``.
 
+    Where a value of the item has several values in the document, the one in the most
+    windows holds; with another changed value, nothing matches.
+    """
+    length = F.least(F.size(pairs), F.lit(words))
 
-def _judged(slots: Column) -> Column:
-    """Whether each value of the item stands for one value throughout, and for itself."""
-    values = F.array_distinct(F.transform(slots, lambda s: s["item"]))
-    return F.struct(
-        (F.size(F.array_distinct(slots)) == F.size(values)).alias("consistent"),
-        F.forall(slots, lambda s: s["item"].eqNullSafe(s["doc"])).alias("verbatim"),
-    )
+    def window(k: Column) -> Column:
+        return F.slice(pairs, k + 1, length)
 
+    def fits(k: Column) -> Column:
+        enough = F.size(F.filter(window(k), lambda p: p["text"])) * 2 >= length
+        return F.forall(window(k), lambda p: p["fits"]) & (enough | F.forall(window(k), lambda p: p["same"]))
 
-def _paired(words: int) -> Column:
-    """The slots of a run: the item's value and the document's value at the same place."""
-    pairs = F.transform(
-        _covered(words),
-        lambda k: F.struct(
-            F.get("valued", k).alias("item"), F.get("doc_valued", k + F.col("shift")).alias("doc")
-        ),
-    )
-    return F.filter(pairs, lambda s: s["item"].contains(OPEN))
+    def replaced(starts: Column) -> Column:
+        slots = F.flatten(F.transform(starts, lambda k: F.filter(window(k), lambda p: p["slot"])))
+        return F.transform(slots, lambda p: F.struct(p["item"].alias("item"), p["doc"].alias("doc")))
+
+    def ranked(slots: Column) -> Column:
+        def rank(s: Column) -> Column:
+            times = F.size(F.filter(slots, lambda t: t == s))
+            return F.struct(s["item"].alias("item"), F.struct(times, s["item"] == s["doc"], s["doc"].alias("doc")).alias("rank"))
+
+        return F.transform(F.array_distinct(slots), rank)
+
+    def odd_ones(ranks: Column) -> Column:
+        beaten = F.filter(ranks, lambda r: F.exists(ranks, lambda o: (o["item"] == r["item"]) & (o["rank"] > r["rank"])))
+        return F.filter(beaten, lambda r: r["item"] != r["rank"]["doc"])
+
+    def kept(starts: Column, odd: Column) -> Column:
+        return F.filter(starts, lambda _: F.size(odd) == 0)
+
+    def result(starts: Column) -> Column:
+        return F.struct(
+            F.array_distinct(F.flatten(F.transform(starts, lambda k: F.sequence(k, k + length - 1)))).alias("places"),
+            F.forall(starts, lambda k: F.forall(window(k), lambda p: p["same"])).alias("verbatim"),
+        )
+
+    def consistent(starts: Column) -> Column:
+        odd = _once(_once(replaced(starts), ranked), odd_ones)
+        return _once(_once(odd, lambda o: kept(starts, o)), result)
+
+    return _once(F.filter(F.sequence(F.lit(0), F.size(pairs) - length), fits), consistent)

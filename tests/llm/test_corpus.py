@@ -131,6 +131,18 @@ def test_reparameterised_items_are_found_and_prose_is_not(spark):
     assert {r.doc_id for r in decontaminate.without_leaks(docs, found).collect()} == {3, 4, 5, 6}
 
 
+def _leaks(spark, items, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(docs, benchmark).collect()}
+
+
+def test_copies_of_items_are_found_in_any_case(spark):
+    # Made-up item with commas and names in every window of eight words.
+    item = "we saw Ada, of Rome, and Max, of Bonn, near Kiel, where Eve, of Oslo, sold 12 km of rope"
+    assert _leaks(spark, [item], [item.upper(), item.lower(), item, "we saw nobody"]) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_every_prefix_has_the_librarys_token_count():
     tokenizer = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
     counter = PrefixCounter(tokenizer)
