@@ -86,7 +86,7 @@ def _item_windows(items: DataFrame, words: int) -> DataFrame:
         return rows.select("item_id", "item_at", "window", F.lit(form).alias("form"), F.lit(length).alias("length"))
 
     whole = F.size("words") >= words
-    found = [windows(form, words, whole, lambda text: text * 2 >= words) for form in (NUMBERS, NAMES)]
+    found = [windows(form, words, whole, lambda text: text * 2 >= words) for form in (NUMBERS, NAMES, CAPITALS)]
     return reduce(DataFrame.union, found)
 
 

@@ -143,6 +143,16 @@ def test_copies_of_items_are_found_in_any_case(spark):
     assert _leaks(spark, [item], [item.upper(), item.lower(), item, "we saw nobody"]) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_names_that_begin_sentences_are_slots(spark):
+    # Made-up question, asked again with another name and other numbers.
+    item = (
+        "Ada has 12 red apples at home. Ada gives 3 apples to her friend. "
+        "Ada then buys 7 more apples. How many apples are left?"
+    )
+    other = item.replace("Ada", "Max").replace("12", "31").replace("3 apples", "5 apples").replace("7", "9")
+    assert _leaks(spark, [item], [other, "Max has 5 apples."]) == {(0, 0)}
+
+
 def test_every_prefix_has_the_librarys_token_count():
     tokenizer = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
     counter = PrefixCounter(tokenizer)
