@@ -174,7 +174,7 @@ def _matched(pairs: Column, words: int) -> Column:
     """``places`` of the item's words in matching windows, and whether they are ``verbatim``.
 
     Where a value of the item has several values in the document, the one in the most
-    windows holds; with another changed value, nothing matches.
+    windows holds, and windows with another changed value do not match.
     """
     length = F.least(F.size(pairs), F.lit(words))
 
@@ -201,7 +201,10 @@ def _matched(pairs: Column, words: int) -> Column:
         return F.filter(beaten, lambda r: r["item"] != r["rank"]["doc"])
 
     def kept(starts: Column, odd: Column) -> Column:
-        return F.filter(starts, lambda _: F.size(odd) == 0)
+        def is_odd(p: Column) -> Column:
+            return F.exists(odd, lambda r: (r["item"] == p["item"]) & (r["rank"]["doc"] == p["doc"]))
+
+        return F.filter(starts, lambda k: ~F.exists(window(k), is_odd))
 
     def result(starts: Column) -> Column:
         return F.struct(

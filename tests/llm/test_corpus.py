@@ -127,8 +127,8 @@ def test_reparameterised_items_are_found_and_prose_is_not(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame([(9, item), (8, "short one"), (7, None)], "item_id long, text string")
     found = decontaminate.benchmark_leaks(docs, benchmark)
-    assert {(r.doc_id, r.item_id): r.verbatim for r in found.collect()} == {(1, 9): False, (2, 9): True}
-    assert {r.doc_id for r in decontaminate.without_leaks(docs, found).collect()} == {3, 4, 5, 6}
+    assert {(r.doc_id, r.item_id): r.verbatim for r in found.collect()} == {(1, 9): False, (2, 9): True, (3, 9): True}
+    assert {r.doc_id for r in decontaminate.without_leaks(docs, found).collect()} == {4, 5, 6}
 
 
 def _leaks(spark, items, texts):
@@ -153,6 +153,12 @@ def test_names_that_begin_sentences_are_slots(spark):
     assert _leaks(spark, [item], [other, "Max has 5 apples."]) == {(0, 0)}
 
 
+def test_one_odd_slot_does_not_clear_a_long_copy(spark):
+    # Made-up question in which one of two equal numbers was changed.
+    item = "the first train leaves at 9 and needs two hours to reach the coast while the slow one also leaves at 9 but stops in every village on its way"
+    assert _leaks(spark, [item], [item.replace("at 9 but", "at 8 but")]) == {(0, 0)}
+
+
 def test_every_prefix_has_the_librarys_token_count():
     tokenizer = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
     counter = PrefixCounter(tokenizer)
