@@ -76,7 +76,8 @@ def _once(value: Column, use) -> Column:
 def _item_windows(items: DataFrame, words: int) -> DataFrame:
     """``item_id``, ``item_at``, ``window``, ``form``, ``length`` of the windows to look for.
 
-    A window with more slots than other words would match too much as a template.
+    A window with more slots than other words would match too much as a template,
+    so it is literal, as are items shorter than a window.
     """
 
     def windows(form: str, length: int, fit: Column, wanted) -> DataFrame:
@@ -87,6 +88,9 @@ def _item_windows(items: DataFrame, words: int) -> DataFrame:
 
     whole = F.size("words") >= words
     found = [windows(form, words, whole, lambda text: text * 2 >= words) for form in (NUMBERS, NAMES, CAPITALS)]
+    for length in range(1, words + 1):
+        whole = F.size("words") >= words if length == words else F.size("words") == length
+        found.append(windows(LITERAL, length, whole, lambda text: text * 2 < words if length == words else text >= 0))
     return reduce(DataFrame.union, found)
 
 
@@ -105,8 +109,9 @@ def benchmark_leaks(
     Columns: ``doc_id``, ``item_id``, ``matched_words`` (words of the item in
     matching windows), ``item_words`` and ``verbatim`` (whether all matched words
     are the item's own). An item counts as found from ``min_words`` matched words
-    on, or all its words if it has fewer. Items of fewer than ``words`` words or of
-    slots mostly, null and empty texts match nothing. Rows that repeat an id count together.
+    on, or all its words if it has fewer. Items of fewer than ``words`` words and
+    windows of slots mostly match only with the item's own values. Null and empty
+    texts match nothing. Rows that repeat an id count together.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), slotted_words(F.col(item_text_col)).alias("words"))
     items = staged(items.distinct(), "items")

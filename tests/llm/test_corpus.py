@@ -159,6 +159,13 @@ def test_one_odd_slot_does_not_clear_a_long_copy(spark):
     assert _leaks(spark, [item], [item.replace("at 9 but", "at 8 but")]) == {(0, 0)}
 
 
+def test_short_items_and_number_tables_match_by_value(spark):
+    # Made-up arithmetic and a made-up table of numbers.
+    items = ["What is 17 times 23?", "3 1 4 1 5 9 2 6 5 3 5 8 9 7 9 3"]
+    texts = [f"so {items[0]} he asked", f"digits: {items[1]} and on", "What is 18 times 23?", "2 7 1 8 2 8 1 8 2 8 4 5 9 0 4 5"]
+    assert _leaks(spark, items, texts) == {(0, 0), (1, 1)}
+
+
 def test_every_prefix_has_the_librarys_token_count():
     tokenizer = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
     counter = PrefixCounter(tokenizer)
