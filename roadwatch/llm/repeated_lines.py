@@ -1,21 +1,21 @@
 """Lines that repeat across documents, with small differences too.
 
 A line is its words: case, ASCII punctuation and white space do not count. Equal
-lines are one from the start. Each distinct line has a 64-bit SimHash of its
-words. Of four blocks of bits, two lines with at most three different bits agree
-in one (of five, in two; of six, in three), so lines are joined on their blocks.
-Candidates are verified by their word edit distance, links make groups, and the
-first occurrence in a group stays. In a large group, lines are compared with a few
-of its members first, and then only with lines they are not yet connected to.
+lines are one from the start. Changing a word changes at most two of a line's word
+pairs, so of two similar lines' rarest pairs, one more than the allowed changes can
+reach, at least one is shared: lines are joined on these. Candidates are verified by
+their word edit distance, links make groups, and the first occurrence in a group
+stays. In a large group, lines are compared with a few of its members first, and
+then only with lines they are not yet connected to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,54 +23,97 @@ from roadwatch.llm.components import connected_components
 from roadwatch.llm.staging import staged
 from roadwatch.llm.wordhash import mix, text_slices, word_hashes
 
-MAX_BITS = 3
-# Distinct lines to a block value, about, before lines are cut into more blocks.
-LINES_PER_VALUE = 64
+# Size of the table that tells rare word pairs from common ones: 8 MB.
+RARITY_COUNTS = 1 << 20
 # Bit masks that put lines in different orders when a block picks whom to compare with.
 HUB_ORDERS = (0, 0x2AAAAAAAAAAAAAAA, 0x1999999999999999, 0x61C3C3C3C3C3C3C3)
 _PARTS_WORDS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 
+def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of the lines with words: text, number in it, hash, number of words; and the hashes of all words."""
+    starts = np.union1d(np.flatnonzero(data == 0x0A) + 1, offsets[:-1][np.diff(offsets) > 0])
+    starts = starts[starts < len(data)]
+    hashes, ends = word_hashes(data, np.append(starts, len(data)), _PARTS_WORDS)
+    filled = np.flatnonzero(np.diff(ends))
+    doc = np.searchsorted(offsets, starts, side="right") - 1
+    number = np.arange(len(starts)) - np.searchsorted(starts, offsets[doc]) if len(starts) else starts
+    count = np.diff(ends)[filled]
+    place = np.arange(len(hashes)) - np.repeat(ends[filled], count)
+    order = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    line = np.add.reduceat(order, ends[filled]) if len(filled) else order
+    return doc[filled], number[filled].astype(np.int32), mix(line).view(np.int64), count, hashes
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return texts.where("doc_id is not null and text is not null")
+
+
 def line_prints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line`` (a hash of its words), ``simhash``, ``words`` of lines with words."""
+    """``doc_id``, ``line_no`` (from 0), ``line`` (a hash of its words), ``words`` (their number) of lines with words."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for rows, data, offsets in text_slices(batch.column(1)):
-                starts = np.union1d(np.flatnonzero(data == 0x0A) + 1, offsets[:-1][np.diff(offsets) > 0])
-                starts = starts[starts < len(data)]
-                hashes, ends = word_hashes(data, np.append(starts, len(data)), _PARTS_WORDS)
-                filled = np.flatnonzero(np.diff(ends))
-                doc = np.searchsorted(offsets, starts, side="right") - 1
-                number = np.arange(len(starts)) - np.searchsorted(starts, offsets[doc]) if len(starts) else starts
-                count = np.diff(ends)[filled]
-                place = np.arange(len(hashes)) - np.repeat(ends[filled], count)
-                order = mix(hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-                line = np.add.reduceat(order, ends[filled]) if len(filled) else order
-                yield pa.record_batch(
-                    [
-                        pa.array(ids[rows][doc[filled]]),
-                        pa.array(number[filled].astype(np.int32)),
-                        pa.array(mix(line).view(np.int64)),
-                        pa.array(_simhash(hashes, ends[filled], count)),
-                        pa.array(count),
-                    ],
-                    names=["doc_id", "line_no", "line", "simhash", "words"],
-                )
+                doc, number, line, count, _ = _lines(data, offsets)
+                columns = [pa.array(x) for x in (ids[rows][doc], number, line, count)]
+                yield pa.record_batch(columns, names=["doc_id", "line_no", "line", "words"])
+
+    return _texts(docs, id_col, text_col).mapInArrow(prints, "doc_id long, line_no int, line long, words long")
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    found = texts.where("doc_id is not null and text is not null")
-    return found.mapInArrow(prints, "doc_id long, line_no int, line long, simhash long, words long")
 
+def _word_pairs(hashes: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each line's pairs of neighbouring words, its two ends included, and the line of each."""
+    ends = np.cumsum(count)
+    before, after = np.insert(hashes, ends - count, 0), np.insert(hashes, ends, 0)
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + after), np.repeat(np.arange(len(count)), count + 1)
 
-def _simhash(hashes: np.ndarray, starts: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """For each line, the bits that most of its words have set."""
-    if not len(starts):
+
+def _parities(hashes: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """64 bits a line; each word flips one, so replacing a word changes two at most."""
+    if not len(count):
         return np.zeros(0, np.int64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    most = np.add.reduceat(bits, starts, axis=0, dtype=np.int32) * 2 > count[:, None]
-    return np.packbits(most, axis=1).view(np.int64).ravel()
+    bits = np.uint64(1) << (hashes & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(count) - count).view(np.int64)
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(RARITY_COUNTS, np.int64)
+    for batch in batches:
+        for _, data, offsets in text_slices(batch.column(0)):
+            *_, count, hashes = _lines(data, offsets)
+            pairs, _ = _word_pairs(hashes, count)
+            total += np.bincount((pairs % np.uint64(RARITY_COUNTS)).astype(np.int64), minlength=RARITY_COUNTS)
+    filled = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(filled.astype(np.int32)), pa.array(total[filled])], names=["place", "n"])
+
+
+def _rarest_pairs(counts: Broadcast, min_words: int, least: float):
+    """One row for each of a line's rarest word pairs, one more than the allowed changes can reach."""
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                _, _, line, count, hashes = _lines(data, offsets)
+                pairs, owner = _word_pairs(hashes, count)
+                long = count[owner] >= min_words
+                pairs, owner = pairs[long], owner[long]
+                often = counts.value[(pairs % np.uint64(RARITY_COUNTS)).astype(np.int64)]
+                order = np.lexsort((pairs, often, owner))
+                pairs, owner = pairs[order], owner[order]
+                fresh = np.ones(len(pairs), bool)
+                fresh[1:] = (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])
+                pairs, owner = pairs[fresh], owner[fresh]
+                rank = np.arange(len(pairs)) - np.searchsorted(owner, owner)
+                # A similar line may be longer, and then more of its words may differ.
+                chosen = rank <= 2 * np.floor((1 - least) / least * count[owner] + 1e-9)
+                pairs, owner = pairs[chosen], owner[chosen]
+                columns = (line[owner], _parities(hashes, count)[owner], count[owner], pairs.view(np.int64))
+                yield pa.record_batch([pa.array(c) for c in columns], names=["line", "parities", "words", "block"])
+
+    return rarest
 
 
 def repeated_lines(
@@ -80,23 +123,23 @@ def repeated_lines(
 
     Columns: ``doc_id``, ``line_no``, ``kept_doc_id``, ``kept_line_no``, in order of
     ids, then lines. Lines under ``min_words`` words repeat only if their words are
-    equal; lines without words never do. Null ids and texts have no lines.
+    equal; lines without words never do. Null ids and texts have no lines. For a
+    ``min_similarity`` above 2/3, no similar pair is missed.
     """
     prints = staged(line_prints(docs, id_col, text_col), "lines")
     lines = staged(
         prints.groupBy("line").agg(
             F.min(F.struct("doc_id", "line_no")).alias("first"),
             F.count("*").alias("times"),
-            F.min("simhash").alias("simhash"),
             F.min("words").alias("words"),
         ),
         "distinct-lines",
     )
-    near = staged(_lines_with_near_ones(lines.where(F.col("words") >= min_words)), "near-lines")
+    near = staged(_lines_with_near_ones(_texts(docs, id_col, text_col).select("text"), min_words, min_similarity), "near-lines")
     texts = staged(_texts_of(near, lines, docs, id_col, text_col), "line-texts")
-    links = staged(_similar(_hub_pairs(near), texts, min_similarity), "line-links")
+    links = staged(_similar(_hub_pairs(near, min_similarity), texts, min_similarity), "line-links")
     groups = connected_components(links)
-    rest = staged(_similar(_open_pairs(near, groups), texts, min_similarity), "line-links")
+    rest = staged(_similar(_open_pairs(near, groups, min_similarity), texts, min_similarity), "line-links")
     if not rest.isEmpty():
         groups = connected_components(links.union(rest))
     placed = lines.join(groups, lines.line == groups.node, "left").select(
@@ -119,41 +162,41 @@ def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id",
     return docs.join(gone, F.col(id_col) == F.col("_doc"), "left").withColumn(text_col, text).select(docs.columns)
 
 
-def _lines_with_near_ones(lines: DataFrame) -> DataFrame:
-    """``line``, ``simhash``, ``block`` where another line with that block has nearly the same bits."""
-    count, blocks = lines.count(), MAX_BITS + 1
-    while count > LINES_PER_VALUE << 64 * (blocks - MAX_BITS) // blocks and blocks < 2 * MAX_BITS:
-        blocks += 1
-    edges = [64 * k // blocks for k in range(blocks + 1)]
-    parts = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    masks = [sum(chosen) for chosen in combinations(parts, blocks - MAX_BITS)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    keys = F.array(*[F.xxhash64(F.lit(k), F.col("simhash").bitwiseAND(F.lit(m))) for k, m in enumerate(signed)])
-    places = lines.select("line", "simhash", F.explode(keys).alias("block"))
+def _lines_with_near_ones(texts: DataFrame, min_words: int, least: float) -> DataFrame:
+    """``line``, ``parities``, ``words``, ``block`` where another line with that block may be similar."""
+    counts = np.zeros(RARITY_COUNTS, np.int64)
+    found = texts.mapInArrow(_pair_counts, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    rarest = _rarest_pairs(shared, min_words, least)
+    places = staged(texts.mapInArrow(rarest, "line long, parities long, words long, block long").distinct(), "word-pairs")
     a, b = places.alias("a"), places.alias("b")
-    return a.join(b, (F.col("a.block") == F.col("b.block")) & F.expr("a.line <> b.line") & _bits_near(), "left_semi")
+    return a.join(b, (F.col("a.block") == F.col("b.block")) & F.expr("a.line <> b.line") & _may_be_similar(least), "left_semi")
 
 
-def _bits_near() -> Column:
-    return F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= MAX_BITS
+def _may_be_similar(least: float) -> Column:
+    """Whether the lines' lengths and parities allow for few enough changed words."""
+    edits = F.floor(F.greatest("a.words", "b.words") * (1 - least) + 1e-9)
+    flipped = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities")))
+    return (F.abs(F.col("a.words") - F.col("b.words")) <= edits) & (flipped <= edits * 2)
 
 
-def _hub_pairs(near: DataFrame) -> DataFrame:
+def _hub_pairs(near: DataFrame, least: float) -> DataFrame:
     """Each line with the few lines that its blocks pick."""
-    picks = [F.min(F.struct(F.col("line").bitwiseXOR(F.lit(m)), "line", "simhash")).alias(f"h{k}") for k, m in enumerate(HUB_ORDERS)]
+    picks = [F.min(F.struct(F.col("line").bitwiseXOR(F.lit(m)), "line", "parities", "words")).alias(f"h{k}") for k, m in enumerate(HUB_ORDERS)]
     hubs = near.groupBy("block").agg(*picks)
-    hubs = hubs.select("block", F.explode(F.array(*[F.struct(f"h{k}.line", f"h{k}.simhash") for k in range(len(picks))])).alias("h"))
-    b = hubs.select("block", "h.line", "h.simhash").distinct().alias("b")
-    pairs = near.alias("a").join(b, (F.col("a.block") == F.col("b.block")) & F.expr("a.line <> b.line") & _bits_near())
+    hubs = hubs.select("block", F.explode(F.array(*[F.struct(f"h{k}.line", f"h{k}.parities", f"h{k}.words") for k in range(len(picks))])).alias("h"))
+    b = hubs.select("block", "h.line", "h.parities", "h.words").distinct().alias("b")
+    pairs = near.alias("a").join(b, (F.col("a.block") == F.col("b.block")) & F.expr("a.line <> b.line") & _may_be_similar(least))
     return pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct()
 
 
-def _open_pairs(near: DataFrame, groups: DataFrame) -> DataFrame:
+def _open_pairs(near: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     """Pairs of near lines that are not in one group."""
     placed = near.join(groups, near.line == groups.node, "left")
-    placed = staged(placed.select("line", "simhash", "block", F.coalesce("component", "line").alias("group")), "near-lines")
+    placed = staged(placed.select("line", "parities", "words", "block", F.coalesce("component", "line").alias("group")), "near-lines")
     a, b = placed.alias("a"), placed.alias("b")
-    pairs = a.join(b, (F.col("a.block") == F.col("b.block")) & F.expr("a.group < b.group") & _bits_near())
+    pairs = a.join(b, (F.col("a.block") == F.col("b.block")) & F.expr("a.group < b.group") & _may_be_similar(least))
     return pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct()
 
 
@@ -177,7 +220,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
                     hashes, ends = word_hashes(data, offsets, _PARTS_WORDS)
                     words += [hashes[s:e] for s, e in zip(ends[:-1], ends[1:])]
             n = len(batch)
-            near = [word_edits(x, y) <= (1 - least) * max(len(x), len(y)) for x, y in zip(words[:n], words[n:])]
+            near = [word_edits(x, y) <= (1 - least) * max(len(x), len(y)) + 1e-9 for x, y in zip(words[:n], words[n:])]
             near = pa.array(near, pa.bool_())
             yield pa.record_batch([c.filter(near) for c in batch.columns[:2]], names=["a", "b"])
 

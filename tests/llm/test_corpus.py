@@ -17,7 +17,7 @@ from roadwatch.llm.language import detected, train_language_model
 from roadwatch.llm.near_duplicates import near_duplicates
 from roadwatch.llm.neighbours import nearest_neighbours
 from roadwatch.llm.prefix_tokens import PrefixCounter, characters_within, prefix_tokens, tokens_of_prefix
-from roadwatch.llm.repeated_lines import repeated_lines, without_lines
+from roadwatch.llm.repeated_lines import repeated_lines, without_lines, word_edits
 from roadwatch.llm.sharding import shuffled_shards
 from roadwatch.llm.token_files import read_token_files, write_token_files
 from roadwatch.llm.url_reputation import ALLOW, BLOCK, host_reputation, judged_pages
@@ -223,12 +223,33 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = repeated_lines(docs)
     got = {(r.doc_id, r.line_no): (r.kept_doc_id, r.kept_line_no) for r in found.collect()}
-    assert got.pop((6, 0), (1, 0)) == (1, 0)  # found if its few other bits fall within the limit
-    assert got == {(2, 1): (1, 0), (3, 0): (2, 0)}
+    assert got == {(2, 1): (1, 0), (3, 0): (2, 0), (6, 0): (1, 0)}
     left = {r.doc_id: r.text for r in without_lines(docs, found).collect()}
     assert left[1] == rows[0][1] and left[2] == "own words\n\n" and left[3] == "" and left[4] is None
 
 
+def test_similar_lines_of_any_length_are_found(spark):
+    rng, lines = random.Random(4), []
+    for n in range(5, 41):
+        words = _words(rng, n).split()
+        lines.append(words)
+        for edits in (1, n // 5, n // 5 + 1):
+            other = list(words)
+            for k in rng.sample(range(n), edits):
+                other[k] = "changed" + str(rng.random())[2:]
+            lines.append(other)
+        lines.append(words[: n // 2] + ["added"] + words[n // 2 :])
+    group = list(range(len(lines)))
+    for a, b in combinations(range(len(lines)), 2):
+        x, y = (np.array(lines[k]) for k in (a, b))
+        if 5 * word_edits(x, y) <= max(len(x), len(y)):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.kept_doc_id for r in repeated_lines(docs).collect()}
+    assert got == {k: g for k, g in enumerate(group) if k != g}
+
+
 def test_rules_and_reputation_of_hosts(spark):
     rates = (("a.bad.com", 60, 60), ("b.bad.com", 2, 2), ("good.org", 80, 0), ("new.good.org", 0, 0))
     rows = [(f"http://{h}/p", int(k < bad)) for h, n, bad in rates for k in range(n)]
