@@ -4,7 +4,8 @@ Texts are lower-cased; every character that is not a letter counts as a gap.
 Runs of two and three characters that touch a letter are hashed into 65,536
 buckets. The model is one matrix of log probabilities, a row per language, that
 goes to the executors as a broadcast value and is applied to whole batches of
-texts at once.
+texts at once. A text whose n-grams are much less likely than those of labelled
+texts, even in its best language, is in none of the model's languages.
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
+# A text is unlike its language from so many standard deviations below the labelled texts on.
+UNLIKE = 4
+# Least such distance of mean log probabilities, where labelled texts are few or much alike.
+LEAST_GAP = 0.5
+# Labelled texts of each language, about, that show how much such texts differ.
+SPREAD_TEXTS = 2_000
 # Characters that are hashed together; bounds a task's memory.
 _SLICE = 1 << 18
 
@@ -68,14 +75,25 @@ def _fold(x: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages and, for each, its log prior and the log probability of every bucket."""
+    """Languages and, for each, its log prior and the log probability of every bucket.
+
+    ``usual`` is the mean log probability of an n-gram in each language's texts. Their
+    own means differ from it by ``per_gram``, shrinking with the root of a text's
+    n-grams, and by ``per_text`` at any length.
+    """
 
     languages: list[str]
     prior: np.ndarray
     log_probability: np.ndarray
+    usual: np.ndarray
+    per_gram: float = 0.0
+    per_text: float = 0.0
+
+    def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its posterior probability, and whether the text is like it.
 
-    def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its posterior probability."""
+        A model without languages takes every text with letters as alike.
+        """
         total = np.tile(self.prior, (len(texts), 1)) if self.languages else np.zeros((len(texts), 1))
         grams = np.zeros(len(texts), np.int64)
         for start, buckets, owner in gram_buckets(texts):
@@ -87,7 +105,13 @@ class LanguageModel:
         share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         known = (grams > 0) & bool(self.languages)
         names = [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)]
-        return names, np.where(known, share, 0.0)
+        alike = grams > 0
+        if self.languages:
+            many = np.maximum(grams, 1)
+            mean = (total[np.arange(len(texts)), best] - self.prior[best]) / many
+            gap = np.maximum(UNLIKE * (self.per_gram / np.sqrt(many) + self.per_text), LEAST_GAP)
+            alike &= mean >= self.usual[best] - gap
+        return names, np.where(known, share, 0.0), alike
 
 
 def train_language_model(
@@ -108,7 +132,7 @@ def train_language_model(
     ).where("lang is not null")
     counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS)))
+        return LanguageModel([], np.zeros(0), np.zeros((0, BUCKETS)), np.zeros(0))
     languages = sorted(counts)
     rate = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, texts_per_language / counts[lang]))])
     draw = F.pmod(F.xxhash64(F.lit("language sample"), "id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -126,7 +150,38 @@ def train_language_model(
     seen[row, grams["bucket"].to_numpy()] = grams["n"].to_numpy()
     smoothed = seen + 0.5
     prior = np.log(np.array([counts[x] for x in languages]) / sum(counts.values()))
-    return LanguageModel(languages, prior, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)))
+    fewer = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, SPREAD_TEXTS / counts[lang]))])
+    some = rows.where((draw < rate[F.col("lang")]) & (draw < fewer[F.col("lang")]))
+    usual, per_gram, per_text = _usual_scores(some.select("lang", "text"), place, seen)
+    return LanguageModel(languages, prior, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)), usual, per_gram, per_text)
+
+
+def _usual_scores(rows: DataFrame, place: dict[str, int], seen: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Mean log probabilities of labelled texts, each by a model that did not see it, and their spread."""
+    shared = rows.sparkSession.sparkContext.broadcast(seen)
+
+    def means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = shared.value.sum(axis=1)
+        for batch in batches:
+            langs = np.array([place[x] for x in batch.column(0).to_pylist()], np.int64)
+            for start, buckets, owner in gram_buckets(batch.column(1).to_pylist()):
+                own, times = np.unique(owner * BUCKETS + buckets, return_counts=True)
+                text, bucket = own // BUCKETS, own % BUCKETS
+                grams = np.bincount(owner)
+                lang = langs[start : start + len(grams)]
+                others = np.log(np.maximum(shared.value[lang[text], bucket] - times, 0) + 0.5)
+                total = np.bincount(text, times * others, len(grams))
+                filled = np.flatnonzero(grams)
+                mean = total[filled] / grams[filled] - np.log((sizes[lang] - grams + BUCKETS / 2)[filled])
+                yield pa.record_batch([pa.array(x) for x in (lang[filled], grams[filled], mean)], names=["lang", "n", "mean"])
+
+    found = rows.mapInArrow(means, "lang long, n long, mean double").toArrow()
+    lang, n, mean = (found[c].to_numpy() for c in ("lang", "n", "mean"))
+    weight = np.bincount(lang, n, len(place))
+    # A language without such texts has no usual score, and all texts are like it.
+    usual = np.where(weight > 0, np.bincount(lang, n * mean, len(place)) / np.maximum(weight, 1), -np.inf)
+    off = mean - usual[lang]
+    return usual, *((float(np.sqrt(np.mean(n * off**2))), float(np.sqrt(np.mean(off**2)))) if len(off) else (0.0, 0.0))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,15 +203,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def detected(model: LanguageModel, text: Column) -> Column:
-    """A struct column ``lang``, ``score`` with the model's answer for each whole text.
+    """A struct column ``lang``, ``score``, ``alike`` with the model's answer for each whole text.
 
-    Null texts and texts without letters get ``und`` and a score of 0.
+    ``alike`` tells whether the text is like labelled ones in that language. Null texts
+    and texts without letters get ``und``, a score of 0 and false.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, alike: boolean>")
     def score(texts: pa.Array) -> pa.Array:
-        names, scores = shared.value.score(texts.to_pylist())
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        names, scores, alike = shared.value.score(texts.to_pylist())
+        columns = [pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(alike, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "alike"])
 
     return score(text.cast("string"))

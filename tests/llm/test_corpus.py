@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from roadwatch.llm import decontaminate, mixing
 from roadwatch.llm.components import connected_components
 from roadwatch.llm.language import detected, train_language_model
@@ -87,6 +88,20 @@ def test_language_of_odd_and_ordinary_texts(spark):
     assert empty.score(["abc"])[0] == ["und"]
 
 
+def test_texts_unlike_all_labelled_languages_are_dropped(spark):
+    # Made-up languages of a few syllables each; one has no labels, and one text is random letters.
+    rng = random.Random(6)
+    make = lambda parts: " ".join("".join(rng.choices(parts.split(), k=3)) for _ in range(60))
+    known, foreign = ("ba de li mo nu ra", "sch ung ein ter ach ost"), "kju vyx wuq zyp fjo"
+    rows = [(k, make(known[k % 2]), "xy"[k % 2]) for k in range(60)] + [(60, make(known[0]), None), (61, make(foreign), None)]
+    rows += [(62, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=400)), None), (63, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert {r.doc_id for r in kept.collect()} == set(range(61))
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == set(range(63))
+
+
 def test_shards_are_gapless_and_at_most_one_apart(docs):
     rows = docs.union(docs.limit(5))
     got = shuffled_shards(rows, 7).collect()
