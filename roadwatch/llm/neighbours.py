@@ -4,7 +4,7 @@ The graph holds each vector's nearest others found so far. It starts from
 neighbours in sort orders along random directions and improves by NN-descent
 (Dong et al., 2011): two vectors with a common neighbour are likely near each
 other, so every round joins the neighbours of each vector with their vectors,
-compares them among themselves and keeps the nearest. A search walks the graph
+compares them among themselves and keeps the nearest, until few lists change. A search walks the graph
 from the nearest vectors it knows to their neighbours until no nearer ones turn
 up. Equal vectors are one node of the graph.
 """
@@ -31,9 +31,9 @@ class Settings:
     linked_back = 32  # vectors that name it, nearest first, that a round adds
     orders = 4  # random sort orders to start from
     block = 512  # vectors compared with each other in a sort order
-    rounds = 5  # of NN-descent
+    settled = 0.001  # share of new neighbours in a round of NN-descent that is the last
     pool = 256  # nearest vectors that a search remembers
-    steps = 7  # of a search; each visits the neighbours of `width` vectors
+    steps = 7  # of a search at least; each visits the neighbours of `width` vectors
     width = 40
     entries = 64  # vectors where a search for an unknown vector starts
 
@@ -60,9 +60,12 @@ def neighbour_graph(nodes: DataFrame, settings: type[Settings] = Settings) -> Da
         for k in range(settings.orders)
     ]
     graph = staged(_nearest(reduce(DataFrame.union, starts), settings.neighbours), "graph")
-    for _ in range(settings.rounds if count > settings.block else 0):
+    fresh = count * settings.neighbours if count > settings.block else 0
+    while fresh > settings.settled * count * settings.neighbours:
         met = _meetings(graph, nodes, settings).mapInArrow(_introduced(settings.neighbours), f"id long, near {NEAR}")
-        graph = staged(_nearest(graph.union(met), settings.neighbours), "graph")
+        improved = staged(_improved(graph, met, settings.neighbours), "graph")
+        fresh = improved.agg(F.sum("fresh")).first()[0]
+        graph = improved.drop("fresh")
     return graph
 
 
@@ -139,6 +142,15 @@ def _nearest(found: DataFrame, keep: int) -> DataFrame:
     return found.groupBy("id").agg(F.slice(merged, 1, keep).alias("near"))
 
 
+def _improved(graph: DataFrame, met: DataFrame, keep: int) -> DataFrame:
+    """The graph with nearer neighbours from ``met``; ``fresh`` counts those that a list did not have."""
+    lists = graph.withColumn("old", F.lit(True)).union(met.withColumn("old", F.lit(False)))
+    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
+    had = F.flatten(F.collect_list(F.when(F.col("old"), F.col("near.id"))))
+    lists = lists.groupBy("id").agg(F.slice(merged, 1, keep).alias("near"), had.alias("had"))
+    return lists.select("id", "near", F.size(F.array_except("near.id", "had")).alias("fresh"))
+
+
 def _meetings(graph: DataFrame, nodes: DataFrame, settings: type[Settings]) -> DataFrame:
     """For each node, its neighbours and the nearest that name it, with their vectors and their own reach."""
     reach = F.col("near")[F.size("near") - 1]["d"]
@@ -212,7 +224,7 @@ def nearest_neighbours(
 
     asked = usable_vectors(queries, id_col, vector_col).withColumnRenamed("id", "query_id")
     asked = asked.join(nodes.withColumnRenamed("id", "node"), "vector", "left")
-    found = search_graph(neighbour_graph(nodes, settings), nodes, staged(asked, "queries"), settings)
+    found = search_graph(neighbour_graph(nodes, settings), nodes, staged(asked, "queries"), settings, k + 1)
     place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return (
         found.select("query_id", F.col("id").alias("node"), F.col("d").alias("score"))
@@ -224,11 +236,14 @@ def nearest_neighbours(
     )
 
 
-def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, settings: type[Settings] = Settings) -> DataFrame:
+def search_graph(
+    graph: DataFrame, nodes: DataFrame, queries: DataFrame, settings: type[Settings] = Settings, nearest: int = 11
+) -> DataFrame:
     """The nearest nodes found for each query: ``query_id``, ``id``, ``d``.
 
     ``queries`` has ``query_id``, ``vector`` and ``node``, the query's own node if
-    it has one. A search starts there and at a few fixed nodes.
+    it has one. A search starts there and at a few fixed nodes, and goes on until
+    the ``nearest`` nodes of no query change.
     """
     pairs = graph.select("id", F.explode("near.id").alias("link"))
     links = staged(pairs.union(pairs.select("link", "id")).distinct(), "graph-links")
@@ -236,7 +251,10 @@ def search_graph(graph: DataFrame, nodes: DataFrame, queries: DataFrame, setting
     starts = F.array_distinct(F.array_compact(F.array("node", *map(F.lit, entries))))
     pool = _scored(queries.select("query_id", F.explode(starts).alias("id")), nodes, queries)
     pool = staged(_best(pool.withColumn("seen", F.lit(False)), settings.pool), "pool")
-    for _ in range(settings.steps):
+    step, rank = 0, F.row_number().over(Window.partitionBy("query_id").orderBy("d", "id"))
+    # Each step visits the nearest nodes not seen yet, so any of them left is new.
+    while step < settings.steps or not pool.withColumn("rank", rank).where((F.col("rank") <= nearest) & ~F.col("seen")).isEmpty():
+        step += 1
         turn = F.row_number().over(Window.partitionBy("query_id", "seen").orderBy("d", "id"))
         pool = pool.withColumn("visit", ~F.col("seen") & (turn <= settings.width))
         reached = pool.where("visit").join(links, "id").select("query_id", F.col("link").alias("id")).distinct()

@@ -16,7 +16,7 @@ from roadwatch.llm import decontaminate, mixing
 from roadwatch.llm.components import connected_components
 from roadwatch.llm.language import detected, train_language_model
 from roadwatch.llm.near_duplicates import near_duplicates
-from roadwatch.llm.neighbours import nearest_neighbours
+from roadwatch.llm.neighbours import Settings, nearest_neighbours, search_graph
 from roadwatch.llm.prefix_tokens import PrefixCounter, characters_within, prefix_tokens, tokens_of_prefix
 from roadwatch.llm.repeated_lines import repeated_lines, without_lines, word_edits
 from roadwatch.llm.sharding import shuffled_shards
@@ -230,6 +230,17 @@ def test_neighbours_match_brute_force(spark):
     assert len(found) == 150
 
 
+def test_a_search_goes_on_until_no_nearer_nodes_turn_up(spark):
+    class Narrow(Settings):
+        pool, steps, width, entries = 4, 1, 1, 1
+
+    nodes = spark.createDataFrame([(k, [float(k)]) for k in range(24)], "id long, vector array<double>").coalesce(1)
+    graph = nodes.select("id", F.array(F.struct(F.lit(1.0).alias("d"), (F.col("id") + 1).alias("id"))).alias("near")).where("id < 23")
+    asked = spark.createDataFrame([(100, [-1.0], None), (101, [24.0], None)], "query_id long, vector array<double>, node long")
+    found = search_graph(graph, nodes, asked.coalesce(1), Narrow, nearest=1).groupBy("query_id").agg(F.min("d").alias("d"))
+    assert {r.query_id: r.d for r in found.collect()} == {100: 1.0, 101: 1.0}
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     rng = random.Random(8)
     line = _words(rng, 60)
