@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
-# A text is unlike its language from so many standard deviations below the labelled texts on.
+# A text is unlike its language if its mean log probability is lower than usual by more than
+# GAP and UNLIKE standard errors; the errors are large for short texts.
+GAP = 2.0
 UNLIKE = 4
-# Least such distance of mean log probabilities, where labelled texts are few or much alike.
-LEAST_GAP = 0.5
 # Labelled texts of each language, about, that show how much such texts differ.
 SPREAD_TEXTS = 2_000
 # Characters that are hashed together; bounds a task's memory.
@@ -78,8 +78,7 @@ class LanguageModel:
     """Languages and, for each, its log prior and the log probability of every bucket.
 
     ``usual`` is the mean log probability of an n-gram in each language's texts. Their
-    own means differ from it by ``per_gram``, shrinking with the root of a text's
-    n-grams, and by ``per_text`` at any length.
+    own means differ from it by about ``per_gram`` over the root of a text's n-grams.
     """
 
     languages: list[str]
@@ -87,7 +86,6 @@ class LanguageModel:
     log_probability: np.ndarray
     usual: np.ndarray
     per_gram: float = 0.0
-    per_text: float = 0.0
 
     def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The likeliest language of each text, its posterior probability, and whether the text is like it.
@@ -109,8 +107,7 @@ class LanguageModel:
         if self.languages:
             many = np.maximum(grams, 1)
             mean = (total[np.arange(len(texts)), best] - self.prior[best]) / many
-            gap = np.maximum(UNLIKE * (self.per_gram / np.sqrt(many) + self.per_text), LEAST_GAP)
-            alike &= mean >= self.usual[best] - gap
+            alike &= mean >= self.usual[best] - GAP - UNLIKE * self.per_gram / np.sqrt(many)
         return names, np.where(known, share, 0.0), alike
 
 
@@ -152,11 +149,11 @@ def train_language_model(
     prior = np.log(np.array([counts[x] for x in languages]) / sum(counts.values()))
     fewer = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, SPREAD_TEXTS / counts[lang]))])
     some = rows.where((draw < rate[F.col("lang")]) & (draw < fewer[F.col("lang")]))
-    usual, per_gram, per_text = _usual_scores(some.select("lang", "text"), place, seen)
-    return LanguageModel(languages, prior, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)), usual, per_gram, per_text)
+    usual, per_gram = _usual_scores(some.select("lang", "text"), place, seen)
+    return LanguageModel(languages, prior, np.log(smoothed / smoothed.sum(axis=1, keepdims=True)), usual, per_gram)
 
 
-def _usual_scores(rows: DataFrame, place: dict[str, int], seen: np.ndarray) -> tuple[np.ndarray, float, float]:
+def _usual_scores(rows: DataFrame, place: dict[str, int], seen: np.ndarray) -> tuple[np.ndarray, float]:
     """Mean log probabilities of labelled texts, each by a model that did not see it, and their spread."""
     shared = rows.sparkSession.sparkContext.broadcast(seen)
 
@@ -181,7 +178,7 @@ def _usual_scores(rows: DataFrame, place: dict[str, int], seen: np.ndarray) -> t
     # A language without such texts has no usual score, and all texts are like it.
     usual = np.where(weight > 0, np.bincount(lang, n * mean, len(place)) / np.maximum(weight, 1), -np.inf)
     off = mean - usual[lang]
-    return usual, *((float(np.sqrt(np.mean(n * off**2))), float(np.sqrt(np.mean(off**2)))) if len(off) else (0.0, 0.0))
+    return usual, float(np.sqrt(np.mean(n * off**2))) if len(off) else 0.0
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
