@@ -98,8 +98,10 @@ def _rarest_pairs(counts: Broadcast, min_words: int, least: float):
             for _, data, offsets in text_slices(batch.column(0)):
                 _, _, line, count, hashes = _lines(data, offsets)
                 pairs, owner = _word_pairs(hashes, count)
-                long = count[owner] >= min_words
-                pairs, owner = pairs[long], owner[long]
+                wanted = np.zeros(len(line), bool)
+                wanted[np.unique(line, return_index=True)[1]] = True
+                wanted = (wanted & (count >= min_words))[owner]
+                pairs, owner = pairs[wanted], owner[wanted]
                 often = counts.value[(pairs % np.uint64(RARITY_COUNTS)).astype(np.int64)]
                 order = np.lexsort((pairs, often, owner))
                 pairs, owner = pairs[order], owner[order]
@@ -169,7 +171,8 @@ def _lines_with_near_ones(texts: DataFrame, min_words: int, least: float) -> Dat
     counts[found["place"].to_numpy()] = found["n"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(counts)
     rarest = _rarest_pairs(shared, min_words, least)
-    places = staged(texts.mapInArrow(rarest, "line long, parities long, words long, block long").distinct(), "word-pairs")
+    # Dealt by block, copies of a row meet too, so that the rows are shuffled only once.
+    places = texts.mapInArrow(rarest, "line long, parities long, words long, block long").repartition("block").distinct()
     a, b = places.alias("a"), places.alias("b")
     return a.join(b, (F.col("a.block") == F.col("b.block")) & F.expr("a.line <> b.line") & _may_be_similar(least), "left_semi")
 
