@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import decontaminate, mixing
+from roadwatch.llm.collocations import collocations
 from roadwatch.llm.language import detected, train_language_model
+from roadwatch.llm.lexical_search import ranked_documents
 from roadwatch.llm.near_duplicates import near_duplicates
 from roadwatch.llm.neighbours import nearest_neighbours
 from roadwatch.llm.prefix_tokens import prefix_tokens
@@ -117,3 +119,14 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of documents that an earlier document, or the same one, already has."""
     return repeated_lines(_table(spark, sf_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that answer every benchmark item best."""
+    found = ranked_documents(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language that keep together best."""
+    return collocations(_table(spark, sf_dir, "documents"))
