@@ -1,14 +1,15 @@
 """Collocations: phrases whose words keep together, from merged streams of counts.
 
-All runs of one to three words are counted in one pass each. The counts of pairs are
-then read in the order of their first word and again in that of their last word, side
+Words, pairs and triples are counted in one pass each. The counts of pairs are then
+read in the order of their first word and again in that of their last word, side
 by side with the counts of single words; those of triples in the order of their first
 pair and of their last pair, side by side with the counts of pairs. Each reading is a
 merge of two sorted tables: it gives a phrase the counts of its parts, and a pair the
 counts of the phrases that extend it to the left and right.
 
-A part is at least as frequent as the phrase that holds it, so counts below the least
-candidate's go before the merges without any effect on the result.
+A part is at least as frequent as the phrase that holds it. So counts below the least
+candidate's go before the merges, and triples are only counted where both pairs may be
+frequent, without any effect on the result.
 
 In the streams a word is a 64-bit hash of its language and letters.
 """
@@ -32,7 +33,9 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 # Words that a task counts before it hands the counts on; bounds its memory.
-_WORDS_AT_ONCE = 2_000_000
+_WORDS_AT_ONCE = 1_000_000
+# Bits that mark the frequent pairs: 16 MB at any size of the corpus.
+_MARKS = 1 << 27
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,23 +106,54 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``size, head, tail, n``: a pair by its two words, a triple by its two pairs."""
-    for group in _read_words(batches):
-        parts = {2: ([], []), 3: ([], [])}
-        for g in group:
-            pair = _pair_key(g.hash[:-1], g.hash[1:])
-            both = g.goes_on[1:] & g.goes_on[:-1]
-            for size, head, tail, within in ((2, g.hash[:-1], g.hash[1:], g.goes_on), (3, pair[:-1], pair[1:], both)):
-                parts[size][0].append(head[within])
-                parts[size][1].append(tail[within])
-        for size, (heads, tails) in parts.items():
-            head, tail = np.concatenate(heads), np.concatenate(tails)
-            _, first, n = np.unique(_pair_key(head, tail), return_index=True, return_counts=True)
-            yield pa.record_batch(
-                [pa.array(np.full(len(n), size, np.int8)), _signed(head[first]), _signed(tail[first]), pa.array(n)],
-                names=["size", "head", "tail", "n"],
-            )
+def _counted(heads: list[np.ndarray], tails: list[np.ndarray]) -> pa.RecordBatch:
+    head, tail = np.concatenate(heads), np.concatenate(tails)
+    _, first, n = np.unique(_pair_key(head, tail), return_index=True, return_counts=True)
+    return pa.record_batch([_signed(head[first]), _signed(tail[first]), pa.array(n)], names=["head", "tail", "n"])
+
+
+def _phrase_counts(texts: DataFrame, frequent_pairs: np.ndarray | None) -> DataFrame:
+    """Rows ``head, tail, n``: pairs by their two words, or triples by their two pairs.
+
+    Triples are counted where both pairs may be frequent by the marks in ``frequent_pairs``.
+    """
+    marks = None if frequent_pairs is None else texts.sparkSession.sparkContext.broadcast(frequent_pairs)
+
+    def maybe_frequent(pair: np.ndarray) -> np.ndarray:
+        bit = pair & np.uint64(_MARKS - 1)
+        return (marks.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        heads, tails, size = [], [], 0
+        for batch in batches:
+            langs = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+            for rows, data, offsets in text_slices(batch.column(1)):
+                words = _Words(langs[rows], data, offsets)
+                head, tail, within = words.hash[:-1], words.hash[1:], words.goes_on
+                if marks is not None:
+                    pair = _pair_key(head, tail)
+                    within = within & maybe_frequent(pair)
+                    head, tail, within = pair[:-1], pair[1:], within[1:] & within[:-1]
+                heads.append(head[within])
+                tails.append(tail[within])
+                size += len(heads[-1])
+                if size >= _WORDS_AT_ONCE:
+                    yield _counted(heads, tails)
+                    heads, tails, size = [], [], 0
+        if size:
+            yield _counted(heads, tails)
+
+    return texts.mapInArrow(count, "head long, tail long, n long").groupBy("head", "tail").agg(F.sum("n").alias("a"))
+
+
+def _marked(pairs: DataFrame) -> np.ndarray:
+    """A table of fixed size with one bit set for every pair; a few others share a bit with one."""
+    bit = F.col("key").bitwiseAND(F.lit(_MARKS - 1))
+    rows = pairs.select(F.shiftright(bit, 6).alias("place"), F.expr("shiftleft(1L, cast(key & 63 as int))").alias("bit"))
+    found = rows.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+    marks = np.zeros(_MARKS // 64, np.uint64)
+    marks[found["place"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return marks
 
 
 def _keys_of_pairs(head: pa.Array, tail: pa.Array) -> pa.Array:
@@ -165,11 +199,10 @@ def collocations(
     words = counted.where("key is not null")
     totals = counted.where("key is null").select("lang_key", F.col("n").alias("total")).join(languages, "lang_key")
 
-    phrases = texts.mapInArrow(_count_phrases, "size byte, head long, tail long, n long")
-    phrases = phrases.groupBy("size", "head", "tail").agg(F.sum("n").alias("a")).where(F.col("a") >= min_count)
-    phrases = staged(phrases, "phrase-counts")
-    pairs = staged(_with_word_counts(phrases.where("size = 2"), words), "pairs")
-    triples = staged(_with_pair_counts(phrases.where("size = 3"), pairs), "triples")
+    pairs = staged(_phrase_counts(texts, None).where(F.col("a") >= min_count), "pair-counts")
+    pairs = staged(_with_word_counts(pairs, words), "pairs")
+    triples = staged(_phrase_counts(texts, _marked(pairs)).where(F.col("a") >= min_count), "triple-counts")
+    triples = staged(_with_pair_counts(triples, pairs), "triples")
 
     wider = triples.select(F.col("head").alias("key"), "a").union(triples.select(F.col("tail").alias("key"), "a"))
     wider = wider.groupBy("key").agg(F.max("a").alias("wider"))
@@ -191,7 +224,7 @@ def _with_word_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
     first = words.select("lang_key", F.col("key").alias("head"), F.col("word").alias("first"), F.col("n").alias("l"))
     last = words.select(F.col("key").alias("tail"), F.col("word").alias("last"), F.col("n").alias("r"))
     merged = pairs.hint("merge").join(first, "head").hint("merge").join(last, "tail")
-    return merged.withColumn("key", F.arrow_udf(_keys_of_pairs, "long")("head", "tail")).drop("size")
+    return merged.withColumn("key", F.arrow_udf(_keys_of_pairs, "long")("head", "tail"))
 
 
 def _with_pair_counts(triples: DataFrame, pairs: DataFrame) -> DataFrame:

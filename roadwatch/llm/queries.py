@@ -18,6 +18,7 @@ from roadwatch.llm.repeated_lines import repeated_lines
 from roadwatch.llm.sharding import shuffled_shards
 from roadwatch.llm.staging import staged
 from roadwatch.llm.token_files import read_token_files, write_token_files
+from roadwatch.llm.toxicity import toxicity, train_toxicity_model
 from roadwatch.llm.url_reputation import ALLOW, BLOCK, judged_pages
 from roadwatch.workspace import new_run_folder
 
@@ -130,3 +131,13 @@ def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 2,000 phrases of every language that keep together best."""
     return collocations(_table(spark, sf_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that never saw a fifth of their labels (``held_out``)."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out & F.col("toxic").isNotNull())
+    model = train_toxicity_model(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
