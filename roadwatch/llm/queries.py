@@ -137,7 +137,6 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How toxic every document is, by a model that never saw a fifth of their labels (``held_out``)."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out & F.col("toxic").isNotNull())
-    model = train_toxicity_model(docs.join(labels, "doc_id"))
+    model = train_toxicity_model(docs, _table(spark, sf_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch.llm.staging import staged
+
 # Kinds of match, best first: the word begins with the entry; the whole word is within
 # the allowed edits of it; the word's beginning is.
 EXACT, NEAR, NEAR_START = range(3)
@@ -332,41 +334,40 @@ def _fitted_curve(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def train_toxicity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
     texts: int = 20_000,
     entries: int = 100,
     context: int = 2_000,
 ) -> ToxicityModel:
-    """Fit the model on about ``texts`` different labelled texts.
+    """Fit the model on the texts of about ``texts`` labelled ids.
 
-    The sample is drawn by a hash of the text, so reruns agree, and a text that
-    repeats teaches once; it is toxic if any of its copies is. Rows whose label is
-    neither 0 nor 1 teach nothing. ``entries`` bounds the lexicon and ``context`` the
-    words around matches that are told apart. Without toxic texts every score is low.
+    The sample is drawn by a hash of the id, so reruns agree; its size bounds what is
+    sent to the scan of the texts. Labels other than 0 and 1 and null ids teach
+    nothing. An id or text that repeats teaches once, and is toxic if any of its labels
+    says so. ``entries`` bounds the lexicon and ``context`` the words around matches
+    that are told apart. Without texts of both labels every score is low.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("int").alias("label"), text.alias("text"))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit("toxicity sample"), "text"))
-    different = rows.agg(F.approx_count_distinct("draw")).first()[0]
-    share = min(1.0, texts / max(different, 1))
-    drawn = rows.where(F.pmod("draw", F.lit(1 << 30)) < int(share * (1 << 30)))
-    drawn = drawn.groupBy("text").agg(F.max("label").alias("label")).select("label", "text").persist()
-    try:
-        sizes = {r["label"]: r["count"] for r in drawn.groupBy("label").count().collect()}
-        toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-        chosen = _lexicon(drawn, toxic, clean, entries) if toxic and clean else []
-        model = ToxicityModel(chosen, build_automaton(chosen), np.zeros((max(len(chosen), 1), KINDS)))
-        if not chosen:
-            return model
-        _weigh(model, drawn, toxic, clean, context)
-        found = _features(drawn, model).toArrow()
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
+    share = min(1.0, texts / max(known.count(), 1))
+    drawn = known.where(F.pmod(F.xxhash64(F.lit("toxicity sample"), "id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    read = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rows = read.join(F.broadcast(drawn), "id").groupBy("text").agg(F.max("label").alias("label"))
+    rows = staged(rows.select("label", "text"), "labelled-texts")
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    chosen = _lexicon(rows, toxic, clean, entries) if toxic and clean else []
+    model = ToxicityModel(chosen, build_automaton(chosen), np.zeros((max(len(chosen), 1), KINDS)))
+    if chosen:
+        _weigh(model, rows, toxic, clean, context)
+        found = _features(rows, model).toArrow()
         features = np.column_stack([found[f"f{k}"].to_numpy() for k in range(4)])
         model.curve = _fitted_curve(features, found["label"].to_numpy())
-        return model
-    finally:
-        drawn.unpersist()
+    return model
 
 
 def _weigh(model: ToxicityModel, rows: DataFrame, toxic: int, clean: int, context: int) -> None:

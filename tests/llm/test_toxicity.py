@@ -65,7 +65,16 @@ def test_automaton_finds_all_words_within_the_allowed_edits():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_toxicity_model(spark.createDataFrame(_labelled(1, 600), "text string, toxic int, score string"))
+    return _trained(spark, _labelled(1, 600))
+
+
+def _trained(spark, rows):
+    docs = [(k, text, "x", 1) for k, (text, _, _) in enumerate(rows)]
+    labels = [(k, toxic, "x") for k, (_, toxic, _) in enumerate(rows)] + [(None, 1, "x"), (10**6, 1, "x")]
+    return train_toxicity_model(
+        spark.createDataFrame(docs, "doc_id long, text string, id string, label int"),
+        spark.createDataFrame(labels + labels[:9], "doc_id long, toxic int, text string"),
+    )
 
 
 def _labelled(seed, n):
@@ -108,7 +117,7 @@ def test_odd_texts_have_a_score(spark, model):
     assert len(scores) == len(texts) and scores[0] == scores[1] == scores[2] < 0.5 < scores[3]
 
 
-@pytest.mark.parametrize("rows", [[], [("fine", 0)], [("zonk", 1)], [("a", None)]])
+@pytest.mark.parametrize("rows", [[], [("fine", 0, "")], [("zonk", 1, "")], [("a", None, "")]])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
-    model = train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    model = _trained(spark, rows)
     assert model.score(["zonk", None]).max() < 0.5
