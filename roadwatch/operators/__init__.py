@@ -14,7 +14,7 @@ from roadwatch.operators.sections import (
     zone_traversals,
 )
 from roadwatch.operators.speeding import over_limit, project_speed_fine, speed_fines
-from roadwatch.operators.tracks import vehicle_tracks, with_slices
+from roadwatch.operators.tracks import large_tracks, sliced, vehicle_tracks
 
 __all__ = [
     "accidents",
@@ -31,7 +31,8 @@ __all__ = [
     "speed_fines",
     "stopped_windows",
     "vehicle_tracks",
-    "with_slices",
+    "large_tracks",
+    "sliced",
     "with_event_time",
     "zone_session_summary",
     "zone_sessions",

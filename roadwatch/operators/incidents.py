@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import sliding_count_window
-from roadwatch.operators.tracks import ROWS_PER_CHUNK
+from roadwatch.operators.tracks import ROWS_PER_SLICE
 from roadwatch.schemas import TRACK
 
 
-def stopped_vehicle_incidents(reports: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
+def stopped_vehicle_incidents(reports: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """One row per run of equal positions of a track that raises an alert.
 
     A run alerts if it has four reports, or three and the track goes on. Only
     reports that repeat their predecessor's position, and those that end such a
     run, are put in order again: few, even in a track that many vehicles share.
     """
-    windows = sliding_count_window(reports, rows_per_chunk=rows_per_chunk)
+    windows = sliding_count_window(reports, rows_per_slice=rows_per_slice)
     stays = F.coalesce(F.col("pos") == F.col("w3.pos"), F.lit(False))
     ends = ~stays & (F.col("w1.pos") == F.col("w2.pos")) & (F.col("w2.pos") == F.col("w3.pos"))
     steps = windows.select(*TRACK, "seq", "time", F.col("w3").alias("before"), stays.alias("stays"), ends.alias("ends"))

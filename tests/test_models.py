@@ -3,7 +3,7 @@
 The random reports are invented here: a few look-alike vehicle ids, one id
 shared by many units, standing vehicles, late reports, copies stored twice,
 null speeds, wrong directions and segments. Heavy-track cutting is forced with
-tiny chunk sizes, which must not change any result.
+tiny slices, which must not change any result.
 """
 
 import math
@@ -11,10 +11,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import EVENT_ORDER, accidents
 from roadwatch.operators.sections import avg_speed_fines, session_endpoints
-from roadwatch.operators.tracks import vehicle_tracks, with_slices
+from roadwatch.operators.tracks import sliced, vehicle_tracks
 from roadwatch.schemas import REPORT_SCHEMA
 
 IDS = ["0", "7", "007", "t5", "T5", "a ", "a", "", "é1"]
@@ -105,16 +106,18 @@ def test_accidents_match_model(spark, seed, partitions):
     df = spark.createDataFrame(rows, REPORT_SCHEMA).repartition(partitions)
     expected = model_accidents(rows, lambda r: r[0])
     assert Counter(tuple(r) for r in accidents(df).collect()) == expected
-    # Cutting the table into slices of about 40 rows changes nothing.
-    assert Counter(tuple(r) for r in accidents(df, rows_per_chunk=40).collect()) == expected
+    # Cutting large tracks into slices of about 40 rows changes nothing.
+    assert Counter(tuple(r) for r in accidents(df, rows_per_slice=40).collect()) == expected
 
 
 def test_slices_are_even_where_values_are_not(spark):
     # Of 10,000 rows, 99% lie in the first hundredth of the range.
     values = [(k if k < 9900 else 10_000 * (k - 9800),) for k in range(10_000)]
-    sliced = with_slices(spark.createDataFrame(values, "seq long"), "seq", 500)
-    sizes = [r["count"] for r in sliced.groupBy("chunk").count().collect()]
-    assert len(sizes) == 20 and max(sizes) <= 750
+    cut = sliced(spark.createDataFrame(values, "seq long"), ["seq"], 20)
+    sizes = cut.groupBy("slice").agg(F.count("*").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high"))
+    rows = sizes.orderBy("slice").collect()
+    assert len(rows) == 20 and max(r.n for r in rows) <= 750
+    assert all(a.high < b.low for a, b in zip(rows, rows[1:]))
 
 
 @pytest.mark.parametrize("seed", [4, 5])
@@ -122,9 +125,9 @@ def test_accident_variants_match_model(spark, seed):
     rows = random_reports(seed)
     df = spark.createDataFrame(rows, REPORT_SCHEMA)
     four = model_accidents(rows, lambda r: r[0], matching=4)
-    assert Counter(tuple(r) for r in accidents(df, matching=4, rows_per_chunk=25).collect()) == four
+    assert Counter(tuple(r) for r in accidents(df, matching=4, rows_per_slice=25).collect()) == four
     by_time = model_accidents(rows, lambda r: (r[1], r[0]))
-    got = Counter(tuple(r) for r in accidents(df, order_by=EVENT_ORDER, rows_per_chunk=30).collect())
+    got = Counter(tuple(r) for r in accidents(df, order_by=EVENT_ORDER, rows_per_slice=30).collect())
     assert got == by_time
 
 

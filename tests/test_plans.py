@@ -34,10 +34,15 @@ def test_zone_filter_reaches_the_scan(reports):
 
 
 def test_sliced_tracks_keep_batch_plans_on_the_jvm(reports):
-    plan = _plan(accidents(reports, rows_per_chunk=50))
+    plan = _plan(accidents(reports, rows_per_slice=50))
     assert "Python" not in plan
 
 
+def test_alerts_read_and_shuffle_the_table_once(reports):
+    plan = _plan(accidents(reports))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_single_results_are_written_as_files_too(spark, data_dir, monkeypatch):
     written = {}
     write = jobs.write_results

@@ -43,9 +43,9 @@ STOPS = """
 """
 
 
-@pytest.mark.parametrize("rows_per_chunk", [2, 1000])
-def test_a_stop_is_one_incident(spark, rows_per_chunk):
+@pytest.mark.parametrize("rows_per_slice", [2, 1000])
+def test_a_stop_is_one_incident(spark, rows_per_slice):
     reports = reports_from_csv(spark, STOPS)
-    got = incidents.stopped_vehicle_incidents(reports, rows_per_chunk).collect()
+    got = incidents.stopped_vehicle_incidents(reports, rows_per_slice).collect()
     assert [tuple(r) for r in got] == [(1, "a", "1", 0, 5, 8100, 10, 70, 3)]
     assert accidents(reports).count() == 1
