@@ -2,7 +2,7 @@
 
 from roadwatch.sources.lines import (
     ingest_reports,
-    number_files,
+    read_files,
     parse_lines,
     quarantine_lines,
     read_gateway_lines,
@@ -13,7 +13,7 @@ from roadwatch.sources.results import format_lines, read_result_lines, write_res
 __all__ = [
     "format_lines",
     "ingest_reports",
-    "number_files",
+    "read_files",
     "parse_lines",
     "quarantine_lines",
     "read_gateway_lines",

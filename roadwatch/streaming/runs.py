@@ -1,7 +1,8 @@
 """Running the streaming jobs: sinks, checkpoints and exactly-once outputs.
 
 Every streaming query has its own checkpoint folder, so it resumes after a
-stop exactly where it left off:
+stop exactly where it left off; one that starts with a new checkpoint replaces
+the output of earlier runs (``roadwatch.streaming.outputs``).
 
 - Speeding fines and stopped-vehicle alerts only ever grow. They go to file
   sinks in append mode, whose commit log makes each micro-batch visible once.
@@ -9,15 +10,16 @@ stop exactly where it left off:
   runs in complete mode with no watermark, so no report is ever late and
   every session stays open until the input ends; each micro-batch replaces
   the fines file with the full current set, an idempotent write.
-- Ingesting text gives each line its arrival number. Each micro-batch is
-  written to a folder named after its batch id, together with the running
-  line count, so a replayed batch rewrites the same rows in the same place.
+- Text is parsed once: every micro-batch of arriving files lands in a typed
+  table under its batch id, in one step, and all results read that table.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,38 +31,31 @@ from roadwatch.operators.sections import (
     avg_speed_fines,
 )
 from roadwatch.operators.speeding import speed_fines
-from roadwatch.schemas import ACCIDENTS_FILE, AVG_SPEED_FINES_FILE, SPEED_FINES_FILE
-from roadwatch.sources.lines import (
-    REPORT_COLUMNS,
-    fail_on_malformed,
-    parse_lines,
-    quarantine_lines,
-)
+from roadwatch.schemas import ACCIDENTS_FILE, AVG_SPEED_FINES_FILE, REPORT_SCHEMA, SPEED_FINES_FILE
+from roadwatch.sources.lines import ingest_reports, quarantine_lines, read_files
 from roadwatch.sources.results import format_lines, write_single_file
 from roadwatch.streaming.accidents import PERIOD_ORIGIN, period_event_time, stream_accidents
+from roadwatch.streaming.outputs import current_run, open_run
+from roadwatch.streaming.sources import report_stream
+from roadwatch.workspace import exists, hadoop_path, read_text, replace_text
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
 def start_append(
-    result: DataFrame,
-    path: str,
-    checkpoint: str,
-    fmt: str = "parquet",
-    trigger: dict | None = None,
+    result: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Append a stream's rows to a file sink at ``path``.
+    """Append a stream's rows to Parquet files; ``read_output`` reads them."""
+    return _start_files(result, open_run(result.sparkSession, output, checkpoint), checkpoint, "parquet", trigger)
 
-    A new checkpoint needs a new folder: the sink's log in a used one would take
-    the new run's first batches for old ones and skip them.
-    """
-    spark = result.sparkSession
-    if _exists(spark, f"{path}/_spark_metadata") and not _exists(spark, checkpoint):
-        raise ValueError(f"{path} holds the output of another run; give this run a folder of its own")
+
+def _start_files(
+    result: DataFrame, folder: str, checkpoint: str, fmt: str, trigger: dict | None
+) -> StreamingQuery:
     return (
         result.writeStream.format(fmt)
         .outputMode("append")
-        .option("path", path)
+        .option("path", folder)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
@@ -68,33 +63,22 @@ def start_append(
 
 
 def start_complete_table(
-    result: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    result: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep ``path`` holding the full current result of a complete-mode aggregation."""
+    """Keep a Parquet table holding the full current result of a complete-mode aggregation."""
+    folder = open_run(result.sparkSession, output, checkpoint)
+    return _start_complete(result, lambda rows: rows.write.mode("overwrite").parquet(folder), checkpoint, trigger)
 
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
 
-    return (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(replace)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or AVAILABLE_NOW))
-        .start()
-    )
-
-
-def start_complete_file(
-    result: DataFrame, folder: str, name: str, checkpoint: str, trigger: dict | None = None
+def _start_complete(
+    result: DataFrame, replace: Callable[[DataFrame], object], checkpoint: str, trigger: dict | None
 ) -> StreamingQuery:
-    """Keep the single text file ``folder/name`` holding the full current result."""
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        write_single_file(format_lines(batch), folder, name)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace(batch)
 
     return (
         result.writeStream.outputMode("complete")
-        .foreachBatch(replace)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
@@ -148,182 +132,124 @@ def live_avg_speed_fines(
 
 def start_traffic_streams(
     reports: DataFrame,
-    out_folder: str,
+    output: str,
     checkpoint_root: str,
     order_cols: tuple[str, ...] = ("seq",),
     trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Start the three result streams over one report stream, each with its checkpoint.
 
-    ``speedfines.csv`` and ``accidents.csv`` are folders written by text file
-    sinks; ``avgspeedfines.csv`` is one file replaced on every micro-batch.
+    The three belong to one run, which replaces that of another ``checkpoint_root`` as a
+    whole. In its folder ``speedfines.csv`` and ``accidents.csv`` are folders written by
+    text file sinks; ``avgspeedfines.csv`` is one file, replaced on every micro-batch.
+    ``read_traffic_outputs`` reads them.
     """
-    out = out_folder.rstrip("/")
+    spark = reports.sparkSession
     root = checkpoint_root.rstrip("/")
+    run = open_run(spark, output, root)
+    if not exists(spark, f"{run}/{AVG_SPEED_FINES_FILE}"):
+        replace_text(spark, f"{run}/{AVG_SPEED_FINES_FILE}", "")
+    alerts = stream_accidents(reports, order_cols=order_cols)
     return [
-        start_append(
-            format_lines(speed_fines(reports)),
-            f"{out}/{SPEED_FINES_FILE}",
-            f"{root}/speed",
-            "text",
-            trigger,
-        ),
-        start_complete_file(
-            stream_avg_speed_fines(reports), out, AVG_SPEED_FINES_FILE, f"{root}/avg", trigger
-        ),
-        start_append(
-            format_lines(stream_accidents(reports, order_cols=order_cols)),
-            f"{out}/{ACCIDENTS_FILE}",
-            f"{root}/accidents",
-            "text",
+        _start_files(format_lines(speed_fines(reports)), f"{run}/{SPEED_FINES_FILE}", f"{root}/speed", "text", trigger),
+        _start_complete(
+            stream_avg_speed_fines(reports),
+            lambda rows: write_single_file(format_lines(rows), run, AVG_SPEED_FINES_FILE),
+            f"{root}/avg",
             trigger,
         ),
+        _start_files(format_lines(alerts), f"{run}/{ACCIDENTS_FILE}", f"{root}/accidents", "text", trigger),
     ]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
+def start_text_traffic_streams(
+    files: DataFrame,
+    folder: str,
+    table: str,
+    output: str,
+    checkpoint_root: str,
+    trigger: dict | None = None,
+) -> list[StreamingQuery]:
+    """The three result streams of gateway text files as they arrive under ``folder``.
 
-def finish_traffic_outputs(spark: SparkSession, out_folder: str) -> None:
-    """Give every result an output once input has ended, empty if no batch wrote one."""
-    out = out_folder.rstrip("/")
-    if not _exists(spark, f"{out}/{AVG_SPEED_FINES_FILE}"):
-        write_single_file(spark.createDataFrame([], "value string"), out, AVG_SPEED_FINES_FILE)
+    ``files`` is a ``text_file_stream``. Its lines are parsed once, into ``table``, which
+    the results read. With the default trigger this call ends when the files that are there
+    have landed, and the returned queries when their reports have been worked through.
+    """
+    root = checkpoint_root.rstrip("/")
+    ingest = start_line_ingest(files, folder, table, f"{root}/ingest", trigger=trigger)
+    if (trigger or AVAILABLE_NOW) == AVAILABLE_NOW:
+        ingest.awaitTermination()
+    reports = report_stream(files.sparkSession, f"{current_run(files.sparkSession, table)}/batch_id=*", REPORT_SCHEMA)
+    return [ingest, *start_traffic_streams(reports, output, f"{root}/results", trigger=trigger)]
 
 
-def read_traffic_outputs(spark: SparkSession, out_folder: str) -> DataFrame:
-    """The streamed result lines as ``(file, line)`` rows."""
-    out = out_folder.rstrip("/")
-    frames = []
-    for name in (SPEED_FINES_FILE, AVG_SPEED_FINES_FILE, ACCIDENTS_FILE):
-        path = f"{out}/{name}"
-        if _exists(spark, path):
-            frames.append(
-                spark.read.option("lineSep", "\n").text(path).select(F.lit(name).alias("file"), F.col("value").alias("line"))
-            )
+def read_traffic_outputs(spark: SparkSession, output: str) -> DataFrame:
+    """The streamed result lines of the run that counts as ``(file, line)`` rows."""
     result = spark.createDataFrame([], "file string, line string")
-    for frame in frames:
-        result = result.unionByName(frame)
+    run = current_run(spark, output)
+    for name in (SPEED_FINES_FILE, AVG_SPEED_FINES_FILE, ACCIDENTS_FILE):
+        if run and exists(spark, f"{run}/{name}"):
+            lines = spark.read.option("lineSep", "\n").text(f"{run}/{name}")
+            result = result.unionByName(lines.select(F.lit(name).alias("file"), F.col("value").alias("line")))
     return result
 
 
-def text_report_stream(lines: DataFrame) -> DataFrame:
-    """Validated reports from a stream of ``file_name, line_no, line`` rows.
+# --- text files into a typed table ----------------------------------------------------
 
-    Arrival order is ``(file_name, line_no)``; ``seq`` is that pair as a
-    struct, which orders the same way. A malformed line fails the stream.
-    """
-    keyed = lines.withColumn("seq", F.struct("file_name", "line_no"))
-    parsed = parse_lines(keyed, "seq", cast_seq=False, keep=("file_name", "line_no"))
-    return fail_on_malformed(parsed).drop("valid", "reason", "line")
-
-
-# --- line ingest with arrival numbers -------------------------------------------------
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _lines_before(spark: SparkSession, offsets: str, batch_id: int) -> int:
-    """Lines ingested by all micro-batches before ``batch_id``."""
-    folder, fs = _hadoop_fs(spark, offsets)
-    if not fs.exists(folder):
-        return 0
-    best, value = -1, 0
-    for status in fs.listStatus(folder):
-        name = status.getPath().getName()
-        if name.isdigit() and best < int(name) < batch_id:
-            stream = fs.open(status.getPath())
-            try:
-                text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
-            best, value = int(name), int(text.strip())
-    return value
-
-
-def _record_lines(spark: SparkSession, offsets: str, batch_id: int, total: int) -> None:
-    path, fs = _hadoop_fs(spark, f"{offsets}/{batch_id}")
-    stream = fs.create(path, True)
-    try:
-        stream.write(bytearray(str(total).encode("ascii")))
-    finally:
-        stream.close()
-
-
-def _numbered_batch(batch: DataFrame, base: int) -> tuple[DataFrame, DataFrame, int]:
-    """Give a micro-batch's lines ``line_id`` = lines before + rank in the batch.
-
-    Files are ranked by name. The per-file counts have one row per file of the
-    micro-batch, a number the source's ``maxFilesPerTrigger`` bounds, so they
-    are broadcast. Returns the numbered lines, the cached per-file starts (to
-    release after use) and the running line count after this batch.
-    """
-    per_file = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_file.select(
-        "file_name",
-        (F.coalesce(F.sum("n").over(before), F.lit(0)) + F.lit(base)).alias("start"),
-        "n",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    total = starts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    numbered = batch.join(F.broadcast(starts.select("file_name", "start")), "file_name").select(
-        (F.col("start") + F.col("line_no")).cast("bigint").alias("line_id"),
-        "file_name",
-        "line",
-    )
-    return numbered, starts, base + int(total)
+
+def _land_batch(rows: DataFrame, table: str, batch_id: int) -> None:
+    """Add a micro-batch to a table in one step; one that is there already stays as it is."""
+    spark = rows.sparkSession
+    target = f"{table}/batch_id={batch_id}"
+    if exists(spark, target):
+        return
+    draft = f"{table}/_batch-{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    path, fs = hadoop_path(spark, draft)
+    if not fs.rename(path, hadoop_path(spark, target)[0]):
+        raise RuntimeError(f"could not land {target}")
 
 
 def start_line_ingest(
-    lines: DataFrame,
+    files: DataFrame,
+    folder: str,
     table: str,
     checkpoint: str,
     quarantine: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Append arriving text lines to the typed report table, exactly once.
-
-    ``lines`` is a ``line_file_stream``. Each line gets ``seq``: the number of
-    lines in earlier files (by name, across all micro-batches) plus its line
-    number. Without ``quarantine`` a malformed line fails the stream; with it
-    malformed lines go to that table with their reason instead. Each
-    micro-batch lands in ``batch_id=N`` folders, replaced if the batch is
-    replayed after a failure.
+    """Append arriving text files to the typed report table, every line exactly once.
+
+    ``files`` is a ``text_file_stream`` of ``folder``. A micro-batch reads its new files as
+    a batch job does, so a large file is split over many tasks. Each line gets ``seq``: the
+    number of lines in earlier files (by name, across all micro-batches) plus its line
+    number. Without ``quarantine`` a malformed line fails the stream; with it malformed
+    lines go to that table with their reason instead. ``read_landed`` reads both tables.
     """
-    offsets = f"{table.rstrip('/')}/_line_counts"
+    spark = files.sparkSession
+    run = open_run(spark, table, checkpoint)
+    bad_run = quarantine and open_run(spark, quarantine, f"{checkpoint.rstrip('/')}/quarantine")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        starts = None
-        try:
-            base = _lines_before(spark, offsets, batch_id)
-            numbered, starts, total = _numbered_batch(cached, base)
-            part = f"batch_id={batch_id}"
-            if quarantine is None:
-                parsed = parse_lines(numbered, "line_id")
-                fail_on_malformed(parsed).select(*REPORT_COLUMNS).write.mode("overwrite").parquet(
-                    f"{table}/{part}"
-                )
+        session = batch.sparkSession
+        # One row per new file, as many as the source's max_files_per_trigger allows.
+        paths = [row.path for row in batch.select("path").collect()]
+        before = int(read_text(session, f"{run}/_lines/{batch_id - 1}") or 0) if batch_id else 0
+        if paths:
+            lines, total = read_files(session, paths, folder, before)
+            if quarantine:
+                reports, bad = quarantine_lines(lines)
+                _land_batch(bad, bad_run, batch_id)
             else:
-                reports, bad = quarantine_lines(numbered)
-                bad.write.mode("overwrite").parquet(f"{quarantine}/{part}")
-                reports.write.mode("overwrite").parquet(f"{table}/{part}")
-            _record_lines(spark, offsets, batch_id, total)
-        finally:
-            if starts is not None:
-                starts.unpersist()
-            cached.unpersist()
+                reports = ingest_reports(lines, "line_id")
+            replace_text(session, f"{run}/_lines/{batch_id}", str(total))
+            _land_batch(reports, run, batch_id)
+        else:
+            replace_text(session, f"{run}/_lines/{batch_id}", str(before))
 
     return (
-        lines.writeStream.foreachBatch(land)
+        files.writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
@@ -331,8 +257,9 @@ def start_line_ingest(
 
 
 def read_landed(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """A table landed by ``start_line_ingest``, without its batch folders' column."""
-    if not _exists(spark, table):
+    """A table landed by ``start_line_ingest``, as its latest run left it."""
+    run = current_run(spark, table)
+    path, fs = hadoop_path(spark, f"{run}/batch_id=*")
+    if run is None or not fs.globStatus(path):
         return spark.createDataFrame([], schema)
-    landed = spark.read.option("basePath", table).parquet(f"{table}/batch_id=*")
-    return landed.drop("batch_id")
+    return spark.read.schema(schema).parquet(f"{run}/batch_id=*")

@@ -1,20 +1,16 @@
 """Streaming sources: report tables and gateway text files as they arrive.
 
-Report streams read Parquet files of typed reports. Gateway text arrives as
-files; the file source reads each new file whole (``binaryFile``) so that
-every line keeps its line number and its exact bytes, carriage returns
-included. Each file is one row until it is split, so a file must stay well
-below the 2 GB row limit; gateway files are thousands of lines.
+Report streams read Parquet files of typed reports. Of gateway text, the stream only
+brings the names of new files; each micro-batch then reads them as a batch job does, so
+files of any size are split over tasks and every line keeps its number.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadwatch.schemas import POSITION_REPORT_SCHEMA
-from roadwatch.sources.lines import after_folder, folder_path
 
 _BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -39,16 +35,10 @@ def report_stream(
     return reader.parquet(folder)
 
 
-def line_file_stream(
+def text_file_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Lines of text files landing under ``folder``: ``file_name, line_no, line``.
-
-    ``file_name`` is the path relative to ``folder`` and ``line_no`` counts
-    from 1 within the file. Only ``\\n`` ends a line, and the empty piece
-    after a final line break is not a line.
-    """
-    prefix = folder_path(spark, folder)
+    """Text files landing under ``folder``: ``path`` and ``length``, without their content."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
@@ -56,16 +46,4 @@ def line_file_stream(
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder).select(
-        after_folder(F.col("path"), prefix).alias("file_name"),
-        F.split(F.col("content").cast("string"), "\n", -1).alias("pieces"),
-    )
-    return files.select(
-        "file_name",
-        F.size("pieces").alias("_n"),
-        F.posexplode("pieces").alias("_i", "line"),
-    ).where(~((F.col("_i") == F.col("_n") - 1) & (F.col("line") == ""))).select(
-        "file_name",
-        (F.col("_i") + 1).cast("bigint").alias("line_no"),
-        "line",
-    )
+    return reader.load(folder).select("path", "length")

@@ -13,20 +13,21 @@ import pytest
 
 from roadwatch.operators.accidents import accidents
 from roadwatch.operators.sections import avg_speed_fines
-from roadwatch.schemas import ACCIDENT_SCHEMA, AVG_SPEED_FINE_SCHEMA, POSITION_REPORT_SCHEMA
+from roadwatch.schemas import ACCIDENT_SCHEMA, AVG_SPEED_FINE_SCHEMA, POSITION_REPORT_SCHEMA, REPORT_SCHEMA
 from roadwatch.streaming.accidents import live_accidents, stream_accidents
+from roadwatch.streaming.outputs import read_output
 from roadwatch.streaming.runs import (
     await_all,
-    finish_traffic_outputs,
     read_landed,
     read_traffic_outputs,
     start_append,
     start_complete_table,
     start_line_ingest,
+    start_text_traffic_streams,
     start_traffic_streams,
     stream_avg_speed_fines,
 )
-from roadwatch.streaming.sources import line_file_stream, report_stream
+from roadwatch.streaming.sources import text_file_stream, report_stream
 from roadwatch.plans.runs import traffic_table_run
 
 
@@ -95,10 +96,10 @@ def test_stream_accidents_and_fines_equal_batch(spark, scratch):
     for cut in cuts[2:]:
         inbox.add_reports(cut)
     run()  # restart from the checkpoints
-    got_acc = Counter(tuple(r) for r in spark.read.schema(ACCIDENT_SCHEMA).parquet(f"{scratch}/acc").collect())
+    got_acc = Counter(tuple(r) for r in read_output(spark, f"{scratch}/acc", ACCIDENT_SCHEMA).collect())
     assert got_acc == Counter(tuple(r) for r in accidents(batch).collect())
     assert sum(got_acc.values()) > 0
-    got_avg = Counter(tuple(r) for r in spark.read.schema(AVG_SPEED_FINE_SCHEMA).parquet(f"{scratch}/avg").collect())
+    got_avg = Counter(tuple(r) for r in read_output(spark, f"{scratch}/avg", AVG_SPEED_FINE_SCHEMA).collect())
     assert got_avg == Counter(tuple(r) for r in avg_speed_fines(batch).collect())
 
 
@@ -109,7 +110,7 @@ def test_late_report_merges_sessions_across_batches(spark, scratch):
     inbox.add_reports([(2, None, 0, "late", 0, "0", 1, 0, 52, 84000)])
     stream = report_stream(spark, inbox.folder, max_files_per_trigger=1)
     await_all([start_complete_table(stream_avg_speed_fines(stream), f"{scratch}/avg", f"{scratch}/cp")])
-    got = [tuple(r) for r in spark.read.parquet(f"{scratch}/avg").collect()]
+    got = [tuple(r) for r in read_output(spark, f"{scratch}/avg", AVG_SPEED_FINE_SCHEMA).collect()]
     assert got == [(0, 240, "late", "0", 0, 65)]
 
 
@@ -120,7 +121,6 @@ def test_stream_traffic_outputs_equal_batch_files(spark, scratch):
         inbox.add_reports(cut)
     stream = report_stream(spark, inbox.folder, max_files_per_trigger=1)
     await_all(start_traffic_streams(stream, f"{scratch}/out", f"{scratch}/cps"))
-    finish_traffic_outputs(spark, f"{scratch}/out")
     got = Counter(tuple(r) for r in read_traffic_outputs(spark, f"{scratch}/out").collect())
     batch = traffic_table_run(spark.createDataFrame(rows, POSITION_REPORT_SCHEMA), f"{scratch}/batch")
     assert got == Counter(tuple(r) for r in batch.collect())
@@ -133,7 +133,7 @@ def test_line_ingest_is_exactly_once_across_restart(spark, scratch):
     table, cp = f"{scratch}/reports", f"{scratch}/cp"
 
     def run():
-        await_all([start_line_ingest(line_file_stream(spark, inbox.folder, max_files_per_trigger=2), table, cp)])
+        await_all([start_line_ingest(text_file_stream(spark, inbox.folder, max_files_per_trigger=2), inbox.folder, table, cp)])
 
     for name in names[:3]:
         inbox.add_text(name, files[name])
@@ -141,7 +141,7 @@ def test_line_ingest_is_exactly_once_across_restart(spark, scratch):
     for name in names[3:]:
         inbox.add_text(name, files[name])
     run()
-    landed = read_landed(spark, table, "seq bigint").orderBy("seq").collect()
+    landed = read_landed(spark, table, REPORT_SCHEMA).orderBy("seq").collect()
     expected = [line for name in names for line in files[name]]
     assert [r.seq for r in landed] == list(range(1, len(expected) + 1))
     assert [f"{r.time},{r.vid},{r.spd},{r.xway},{r.lane},{r.dir},{r.seg},{r.pos}" for r in landed] == expected
@@ -158,20 +158,97 @@ def test_live_accidents_expire_quiet_tracks(spark, scratch):
     inbox.add_reports(later)
     stream = report_stream(spark, inbox.folder, max_files_per_trigger=1)
     await_all([start_append(live_accidents(stream, quiet_seconds=600, delay="10 minutes"), f"{scratch}/out", f"{scratch}/cp")])
-    got = sorted(tuple(r)[:2] for r in spark.read.schema(ACCIDENT_SCHEMA).parquet(f"{scratch}/out").collect())
+    got = sorted(tuple(r)[:2] for r in read_output(spark, f"{scratch}/out", ACCIDENT_SCHEMA).collect())
     # Within the first stop: windows ending on reports 4 and 5 (a report at
     # time 0 counts). After expiry the two late reports alone fill no window.
     assert got == [(0, 90), (30, 120)]
 
 
-def test_a_new_run_refuses_the_folder_of_another(spark, scratch):
+def _lines(spark, output):
+    return Counter(tuple(r) for r in read_traffic_outputs(spark, output).collect())
+
+
+def test_every_new_run_replaces_the_outputs_and_a_restart_keeps_its_own(spark, scratch):
+    batches = {}
+    inboxes = {}
+    for name, n in (("first", 400), ("second", 200), ("empty", 0)):
+        rows = _reports(seed=n, n=n) if n else []
+        inboxes[name] = Inbox(spark, f"{scratch}/{name}-in")
+        if rows:
+            inboxes[name].add_reports(rows)
+        table = spark.createDataFrame(rows, POSITION_REPORT_SCHEMA)
+        batches[name] = Counter(tuple(r) for r in traffic_table_run(table, f"{scratch}/{name}-batch").collect())
+
+    def run(name):
+        await_all(start_traffic_streams(report_stream(spark, inboxes[name].folder), f"{scratch}/out", f"{scratch}/{name}"))
+        return _lines(spark, f"{scratch}/out")
+
+    assert batches["first"] != batches["second"] and not batches["empty"]
+    for name in ("first", "first", "second", "empty", "empty", "second"):
+        assert run(name) == batches[name]
+
+
+def test_a_new_run_replaces_single_results_even_without_rows(spark, scratch):
+    full, empty = Inbox(spark, f"{scratch}/full"), Inbox(spark, f"{scratch}/empty")
+    full.add_reports(_reports(n=300))
+
+    def count(folder, checkpoint):
+        stream = report_stream(spark, folder)
+        await_all([
+            start_append(stream_accidents(stream), f"{scratch}/acc", f"{checkpoint}-acc"),
+            start_complete_table(stream_avg_speed_fines(stream), f"{scratch}/avg", f"{checkpoint}-avg"),
+        ])
+        alerts = read_output(spark, f"{scratch}/acc", ACCIDENT_SCHEMA).count()
+        return alerts, read_output(spark, f"{scratch}/avg", AVG_SPEED_FINE_SCHEMA).count()
+
+    first = count(full.folder, f"{scratch}/cp1")
+    assert min(first) > 0
+    assert count(empty.folder, f"{scratch}/cp2") == (0, 0)
+    assert count(full.folder, f"{scratch}/cp1") == first
+    with pytest.raises(ValueError, match="belongs to a run"):
+        start_append(stream_accidents(report_stream(spark, full.folder)), f"{scratch}/other", f"{scratch}/cp1-acc")
+
+
+def test_text_streams_parse_once_and_equal_the_batch_run(spark, scratch):
+    rows = _reports(seed=5, n=500)
+    texts = [f"{r[2]},{r[3]},{r[4]},{r[5]},{r[6]},{r[7]},{r[8]},{r[9]}" for r in rows]
+    inbox, files = Inbox(spark, f"{scratch}/in"), _cuts(texts, 6)
+
+    def run():
+        stream = text_file_stream(spark, inbox.folder, max_files_per_trigger=2)
+        queries = start_text_traffic_streams(stream, inbox.folder, f"{scratch}/reports", f"{scratch}/out", f"{scratch}/cp")
+        await_all(queries)
+        return queries
+
+    assert not _lines(spark, f"{scratch}/out")
+    run()  # nothing has arrived yet
+    assert not _lines(spark, f"{scratch}/out")
+    for k, lines in enumerate(files[:3]):
+        inbox.add_text(f"gw/{k}.csv", lines)
+    run()
+    for k, lines in enumerate(files[3:], 3):
+        inbox.add_text(f"gw/{k}.csv", lines)
+    ingest, *results = run()
+    batch = traffic_table_run(spark.createDataFrame(rows, POSITION_REPORT_SCHEMA), f"{scratch}/batch")
+    assert _lines(spark, f"{scratch}/out") == Counter(tuple(r) for r in batch.collect())
+    for query in results:
+        read = [s.description for p in query.recentProgress for s in p.sources]
+        assert read and all(f"{scratch}/reports" in d and inbox.folder not in d for d in read)
+
+
+def test_a_large_file_is_numbered_alike_when_it_is_split(spark, scratch):
     inbox = Inbox(spark, f"{scratch}/in")
-    inbox.add_reports(_reports(n=50))
-    alerts = stream_accidents(report_stream(spark, inbox.folder))
-    await_all([start_append(alerts, f"{scratch}/out", f"{scratch}/checkpoint-1")])
-    await_all([start_append(alerts, f"{scratch}/out", f"{scratch}/checkpoint-1")])  # a restart may go on
-    with pytest.raises(ValueError, match="another run"):
-        start_append(alerts, f"{scratch}/out", f"{scratch}/checkpoint-2")
+    lines = [f"{k},v{k},50,0,1,0,3,{k}" for k in range(2000)]
+    inbox.add_text("a.csv", lines[:5])
+    inbox.add_text("b.csv", lines[5:])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        stream = text_file_stream(spark, inbox.folder)
+        await_all([start_line_ingest(stream, inbox.folder, f"{scratch}/table", f"{scratch}/cp")])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    landed = read_landed(spark, f"{scratch}/table", "seq long, time int").collect()
+    assert sorted(map(tuple, landed)) == [(k + 1, k) for k in range(2000)]
 
 
 def test_bytes_that_are_no_text_do_not_stop_a_quarantine(spark, scratch):
@@ -179,7 +256,7 @@ def test_bytes_that_are_no_text_do_not_stop_a_quarantine(spark, scratch):
     os.makedirs(f"{scratch}/it's in")
     with open(f"{scratch}/it's in/a.txt", "wb") as file:
         file.write(b"0,a,95,0,1,0,10,16100\n0,b\xff,x,0,1,0,10,16100\n")
-    lines = line_file_stream(spark, f"{scratch}/it's in")
-    await_all([start_line_ingest(lines, f"{scratch}/table", f"{scratch}/checkpoint", f"{scratch}/bad")])
+    lines = text_file_stream(spark, f"{scratch}/it's in")
+    await_all([start_line_ingest(lines, f"{scratch}/it's in", f"{scratch}/table", f"{scratch}/checkpoint", f"{scratch}/bad")])
     assert read_landed(spark, f"{scratch}/table", "seq long").count() == 1
-    assert [r.file_name for r in read_landed(spark, f"{scratch}/bad", "line_id long").collect()] == ["a.txt"]
+    assert [r.file_name for r in read_landed(spark, f"{scratch}/bad", "line_id long, file_name string").collect()] == ["a.txt"]
