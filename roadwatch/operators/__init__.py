@@ -17,6 +17,7 @@ from roadwatch.operators.speeding import over_limit, project_speed_fine, speed_f
 from roadwatch.operators.tracks import large_tracks, sliced, vehicle_tracks
 
 __all__ = [
+    "hazard_warnings",
     "accidents",
     "avg_speed_fines",
     "fast_traversals",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.accidents import EVENT_ORDER, accidents
+from roadwatch.operators.hazards import hazard_warnings
 from roadwatch.operators.incidents import stopped_vehicle_incidents
 from roadwatch.operators.sections import (
     SHORT_SESSION_GAP,
@@ -97,6 +98,11 @@ def run_stopped_vehicle_incidents(spark: SparkSession, tables_dir: str) -> DataF
     return stopped_vehicle_incidents(position_reports(spark, tables_dir))
 
 
+def run_hazard_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles that drove towards a stopped one while it stood, 8 km away at most."""
+    return hazard_warnings(position_reports(spark, tables_dir))
+
+
 def run_segment_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles and mean speed of every segment in each five minutes."""
     return segment_traffic(position_reports(spark, tables_dir))

@@ -41,13 +41,15 @@ def period_event_time(origin_seconds: int = PERIOD_ORIGIN) -> Column:
     return F.timestamp_seconds(F.col("time").cast("bigint") + F.lit(origin_seconds))
 
 
-def _alert_rows(key, t, s, p, first_new: int, matching: int) -> pd.DataFrame:
+def _alert_rows(key, t, s, p, first_new: int, matching: int) -> pd.DataFrame | None:
     n = len(p)
     r = np.arange(max(_KEEP, first_new), n)
     same = (p[r - 3] == p[r - 2]) & (p[r - 2] == p[r - 1])
     if matching == 4:
         same &= p[r - 1] == p[r]
     hit = r[same]
+    if not len(hit):
+        return None
     vid, xway, direction = key
     return pd.DataFrame(
         {
@@ -71,10 +73,15 @@ def _track_windows(
             # The track has been quiet for longer than the allowed pause.
             state.remove()
             return
-        batch = pd.concat(list(chunks), ignore_index=True)
-        if batch.empty:
+        parts = [chunk for chunk in chunks if len(chunk)]
+        if not parts:
             return
-        batch = batch.sort_values(list(order_cols), kind="stable")
+        columns = {
+            name: np.concatenate([part[name].to_numpy() for part in parts])
+            for name in dict.fromkeys([*order_cols, "time", "seg", "pos"])
+        }
+        order = np.lexsort([columns[name] for name in reversed(order_cols)])
+        batch = {name: columns[name][order].astype(np.int64) for name in ("time", "seg", "pos")}
         times, segs, poss, last_ms = [], [], [], None
         if state.exists:
             times, segs, poss, last_ms = state.get
@@ -82,9 +89,9 @@ def _track_windows(
                 # Quiet for too long, though the timeout had no batch to fire
                 # in: the track starts afresh.
                 times, segs, poss, last_ms = [], [], [], None
-        t = np.concatenate([np.asarray(times, dtype=np.int64), batch["time"].to_numpy(np.int64)])
-        s = np.concatenate([np.asarray(segs, dtype=np.int64), batch["seg"].to_numpy(np.int64)])
-        p = np.concatenate([np.asarray(poss, dtype=np.int64), batch["pos"].to_numpy(np.int64)])
+        t = np.concatenate([np.asarray(times, dtype=np.int64), batch["time"]])
+        s = np.concatenate([np.asarray(segs, dtype=np.int64), batch["seg"]])
+        p = np.concatenate([np.asarray(poss, dtype=np.int64), batch["pos"]])
         out = _alert_rows(key, t, s, p, len(times), matching)
         newest_ms = int(batch["time"].max()) * 1000 + origin_ms
         last_ms = newest_ms if last_ms is None else max(int(last_ms), newest_ms)
@@ -93,7 +100,8 @@ def _track_windows(
         )
         if quiet_ms is not None:
             state.setTimeoutTimestamp(max(last_ms + quiet_ms, state.getCurrentWatermarkMs() + 1))
-        yield out
+        if out is not None:
+            yield out
 
     return step
 
