@@ -25,6 +25,8 @@ from roadwatch.operators.sections import (
 from roadwatch.operators.speeding import speed_fines
 from roadwatch.operators.summaries import fine_notices, lateness_profile, segment_traffic, zone_pass_counts
 from roadwatch.operators.tracks import vehicle_tracks
+from roadwatch.operators.trips import trip_flows, wrong_way_drives
+from roadwatch.plans.archive import load_archive
 from roadwatch.plans.runs import (
     land_reports,
     quarantine_uploads,
@@ -103,6 +105,23 @@ def run_hazard_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hazard_warnings(position_reports(spark, tables_dir))
 
 
+def run_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips between every two segments, with their median duration."""
+    return trip_flows(position_reports(spark, tables_dir))
+
+
+def run_wrong_way_drives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips against the direction of their carriageway."""
+    return wrong_way_drives(position_reports(spark, tables_dir))
+
+
+def run_report_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new archive of all landed reports, gateway lines and uploads, each report once."""
+    folder = new_run_folder(spark, "archive")
+    lines, uploads = gateway_lines(spark, tables_dir), load_table(spark, tables_dir, "upload_lines")
+    return load_archive(position_reports(spark, tables_dir), lines, uploads, f"{folder}/reports", f"{folder}/quarantine")
+
+
 def run_segment_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles and mean speed of every segment in each five minutes."""
     return segment_traffic(position_reports(spark, tables_dir))
