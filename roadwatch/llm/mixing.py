@@ -123,25 +123,20 @@ def order_of(ids: Column, seed: int) -> Column:
 
 
 def mixed(docs: DataFrame, plan: MixPlan, id_col: str = "doc_id", source_col: str = "source", seed: int = 0) -> DataFrame:
-    """A row of ``docs`` for each time the mix takes it, with its ``mix_shard``.
+    """A row for each time the mix takes a row of ``docs``: ``doc``, all its columns as a struct, and its ``mix_shard``.
 
-    Documents that the mix leaves out have no row. Rows with equal ids in one
-    source are taken alike.
+    ``turn`` is the row's random place in the shard. Documents that the mix leaves out
+    have no row. Rows with equal ids in one source are taken alike.
     """
-    rows = docs.withColumn("_source", F.col(source_col).cast("string")).withColumn("_draw", order_of(F.col(id_col), seed))
-    block = plan.blocks.select(F.col("source").alias("_s"), "pass", "first", "last", F.col("mix_shard").alias("_shard"))
-    fits = F.col("_source").eqNullSafe(F.col("_s")) & F.col("_draw").between(F.col("first"), F.col("last"))
-    return (
-        rows.join(block, fits)
-        .withColumn("mix_shard", F.col("_shard"))
-        .withColumn("_turn", F.xxhash64(F.lit("turn"), "_draw", "pass"))
-        .drop("_source", "_s", "first", "last", "_shard", "_draw", "pass")
-    )
+    doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(doc.alias("doc"), F.col(source_col).cast("string").alias("own"), order_of(F.col(id_col), seed).alias("draw"))
+    fits = F.col("own").eqNullSafe(F.col("source")) & F.col("draw").between(F.col("first"), F.col("last"))
+    return rows.join(plan.blocks, fits).select("doc", "mix_shard", F.xxhash64(F.lit("turn"), "draw", "pass").alias("turn"))
 
 
 def shuffled_mix(taken: DataFrame) -> DataFrame:
-    """Bring each output shard's rows together in random order, over as many tasks as they need."""
-    return taken.repartitionByRange("mix_shard", "_turn").sortWithinPartitions("mix_shard", "_turn").drop("_turn")
+    """The documents of each output shard together and in random order, over as many tasks as they need."""
+    return taken.repartitionByRange("mix_shard", "turn").sortWithinPartitions("mix_shard", "turn").select("doc.*")
 
 
 def _join_source(left: DataFrame, right: DataFrame, *also: str) -> DataFrame:

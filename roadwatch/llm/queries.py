@@ -58,12 +58,13 @@ def document_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Words that a mix of sources, weighing 3, 1 and 2 in turn, takes of every document."""
+    """Words that a mix of sources, weighing 3, 1 and 2 in turn, takes of every document, and the shards they go to."""
     docs = _table(spark, sf_dir, "documents")
     words = mixing.word_count(F.col("text"))
     sized = staged(docs.select(F.col("doc_id").alias("id"), "source", words.alias("size")), "sizes")
     plan = mixing.plan_mix(sized, shards=SHARDS)
-    taken = mixing.mixed(sized, plan, id_col="id").groupBy("id").agg(F.count("*").alias("times"))
+    taken = mixing.mixed(sized, plan, id_col="id").groupBy("doc.id")
+    taken = taken.agg(F.count("*").alias("times"), F.sort_array(F.collect_list("mix_shard")).alias("mix_shards"))
     sources = plan.sources.withColumnRenamed("source", "_source")
     return (
         sized.join(taken, "id", "left")
@@ -74,6 +75,7 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
             "source_size",
             "target",
             (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"),
+            "mix_shards",
         )
     )
 

@@ -42,6 +42,9 @@ SEGMENT_BYTES = 1 << 19
 FILE_TEXT_BYTES = 16 << 20
 
 
+# The one letter whose lower case is two characters, a letter and a mark, which may be one
+# token with a mark behind it.
+_TWO_IN_LOWER_CASE = "İ"
 # A stop or comma behind another mark, with which it may be one token.
 _STACKED = re.compile(r"(?:[^\w ]|_)[.,]\s")
 
@@ -59,7 +62,7 @@ class IdEncoder:
             if self.folds_case and not piece.islower():
                 return self.pieces[piece.lower()]
             return array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
-        marked = LETTERS_AND_MARKS.fullmatch(piece)
+        marked = _TWO_IN_LOWER_CASE not in piece and LETTERS_AND_MARKS.fullmatch(piece)
         if marked:
             return self.pieces[marked[1]] + self.pieces[marked[2]]
         return array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
@@ -67,7 +70,7 @@ class IdEncoder:
     def ids(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         text = text.replace("\n", " ")
-        if not _STACKED.search(text):  # stops and commas are words of their own, so words with and without are one
+        if _TWO_IN_LOWER_CASE not in text and not _STACKED.search(text):  # stops and commas are words of their own, so words with and without are one
             text = text.replace(", ", " , ").replace(". ", " . ")
         return b"".join(map(self.pieces.__getitem__, text.split(" ")))
 

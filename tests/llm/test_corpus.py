@@ -20,7 +20,7 @@ from roadwatch.llm.neighbours import Settings, nearest_neighbours, search_graph
 from roadwatch.llm.prefix_tokens import PrefixCounter, characters_within, prefix_tokens, tokens_of_prefix
 from roadwatch.llm.repeated_lines import repeated_lines, without_lines, word_edits
 from roadwatch.llm.sharding import shuffled_shards
-from roadwatch.llm.token_files import read_token_files, write_token_files
+from roadwatch.llm.token_files import IdEncoder, read_token_files, write_token_files
 from roadwatch.llm.url_reputation import ALLOW, BLOCK, host_reputation, judged_pages
 
 DOCS = "doc_id long, text string, lang string, source string, shard string"
@@ -123,7 +123,7 @@ def test_targets_are_capped_and_excess_is_shared_again():
 def test_mix_takes_each_source_near_its_target(docs):
     sized = docs.select(F.col("doc_id").alias("id"), "source", mixing.word_count(F.col("text")).alias("size"))
     plan = mixing.plan_mix(sized, shards=4)
-    taken = mixing.mixed(sized, plan, id_col="id").groupBy("id", "source").agg(F.sum("size").alias("n"), F.count("*").alias("times"))
+    taken = mixing.mixed(sized, plan, id_col="id").select("doc.*").groupBy("id", "source").agg(F.sum("size").alias("n"), F.count("*").alias("times"))
     sizes = {r.id: r.size for r in sized.collect()}
     rows = taken.collect()
     assert max(r.times for r in rows) <= 2
@@ -202,6 +202,29 @@ def test_token_counts_answer_budgets(docs):
         assert r.n_bytes == len(texts[r.doc_id].encode()) and r.at_cut <= 10
 
 
+def test_token_ids_of_any_text_are_the_library_s():
+    tokenizer = Tokenizer.from_file(_tokenizer("word_bpe_49k.json"))
+    encoder, rng = IdEncoder(tokenizer), random.Random(8)
+    parts = list("aBzİıßÉé12 .,;!_-'<>") + [" ", ", ", ". ", "\n", "\u0307", "\u0301", "TATİLİ", "the", "中", "\U0001f600", "ǅ", "\u00a0", "\t"]
+    texts = ["YAZ TATİLİ, ve", "İ.", "İ, İ. i\u0307, x"] + ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(30_000)]
+    for text in texts:
+        assert np.frombuffer(encoder.ids(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, scratch):
+    rng = random.Random(6)
+    rows = [(k, _words(rng, 40), "en", "ab"[k % 2], *"uvwxyz") for k in range(60)]
+    names = ["first", "last", "pass", "mix_shard", "draw", "doc"]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, rows[7][1])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    shards = corpus_pipeline.run(spark, scratch)
+    assert shards.columns == [*docs.columns, "shard", "slot"]
+    found = shards.collect()
+    assert found and all(tuple(r)[:10] == rows[r.doc_id] for r in found)
+    assert 7 not in {r.doc_id for r in found}
+
+
 def test_token_files_round_trip(spark, docs, scratch):
     write_token_files(docs, f"{scratch}/out", _tokenizer("word_bpe_49k.json"), end_id=1)
     got = read_token_files(spark, f"{scratch}/out").orderBy("doc_id").collect()
