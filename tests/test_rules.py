@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import csv_multiset, lines_of, reports_from_csv
 from roadwatch.functions.speed import section_mph, wrap_int16
 from roadwatch.operators.accidents import EVENT_ORDER, accidents
-from roadwatch.operators.sections import avg_speed_fines, zone_sessions
+from roadwatch.operators.sections import avg_speed_fines, section_speeds, zone_sessions, zone_traversals
 from roadwatch.operators.speeding import speed_fines
 
 # Made up for the test: a van speeds twice on its way down the road, then stands at
@@ -185,3 +185,29 @@ def test_four_equal_needs_the_fourth(spark):
 def test_event_order_puts_late_reports_in_place(spark):
     got = lines_of(accidents(reports_from_csv(spark, STOPS), order_by=EVENT_ORDER))
     assert got == csv_multiset("0,90,four,0,1,0,2000\n0,90,three,0,1,0,2000\n0,9000,order,0,1,0,2000")
+
+
+# Made up for the test: three passes through the zone, one of them partial and one uphill.
+PASSES = """
+0,a,10,0,1,0,52,84000
+240,a,10,0,1,0,56,91000
+100,b,10,0,1,1,56,91000
+400,b,10,0,1,1,52,84000
+0,c,10,0,1,0,53,86000
+60,c,10,0,1,0,54,88000
+0,d,10,0,1,0,52,84000
+0,e,10,0,1,0,52,84000
+0,e,10,0,1,0,56,91000
+0,f,99,0,1,0,51,82100
+"""
+
+
+def test_every_session_has_its_speed(spark):
+    # 7,000 m in 240 s are 65.24 mph and in 300 s 52.19; 2,000 m in 60 s are 74.56.
+    got = lines_of(section_speeds(reports_from_csv(spark, PASSES)))
+    assert got == csv_multiset("a,0,0,0,65\nb,0,1,100,52\nc,0,0,0,74\nd,0,0,0,0\ne,0,0,0,2147483647")
+
+
+def test_traversals_span_the_whole_zone_at_any_speed(spark):
+    got = lines_of(zone_traversals(reports_from_csv(spark, PASSES)))
+    assert got == csv_multiset("a,0,0,0,240,65\nb,0,1,100,400,52\ne,0,0,0,0,2147483647")

@@ -18,6 +18,7 @@ from roadwatch.streaming.accidents import live_accidents, stream_accidents
 from roadwatch.streaming.outputs import read_output
 from roadwatch.streaming.runs import (
     await_all,
+    live_avg_speed_fines,
     read_landed,
     read_traffic_outputs,
     start_append,
@@ -164,6 +165,28 @@ def test_live_accidents_expire_quiet_tracks(spark, scratch):
     assert got == [(0, 90), (30, 120)]
 
 
+def test_live_fines_appear_when_the_watermark_passes_and_late_reports_are_dropped(spark, scratch):
+    inbox = Inbox(spark, f"{scratch}/in")
+    start = [(1, None, 1000, "a", 0, "0", 1, 0, 52, 84000), (2, None, 1240, "a", 0, "0", 1, 0, 56, 91000)]
+
+    def fines(*files):
+        for rows in files:
+            inbox.add_reports(rows)
+        live = live_avg_speed_fines(report_stream(spark, inbox.folder, max_files_per_trigger=1), "10 minutes", gap_seconds=300)
+        await_all([start_append(live, f"{scratch}/out", f"{scratch}/cp")])
+        return sorted(tuple(r) for r in read_output(spark, f"{scratch}/out", AVG_SPEED_FINE_SCHEMA).collect())
+
+    def other(seq, time):
+        return [(seq, None, time, "other", 0, "0", 1, 0, 54, 88000)]
+
+    assert fines(start) == []
+    # The pass is over 300 s after its last report, at 1540; the watermark is 600 s behind.
+    assert fines(other(3, 2130)) == []
+    assert fines(other(4, 2150)) == [(1000, 1240, "a", "0", 0, 65)]
+    late = [(5, None, 1000, "b", 0, "0", 1, 0, 52, 84000), (6, None, 1240, "b", 0, "0", 1, 0, 56, 91000)]
+    assert fines(late, other(7, 9000)) == [(1000, 1240, "a", "0", 0, 65)]
+
+
 def _lines(spark, output):
     return Counter(tuple(r) for r in read_traffic_outputs(spark, output).collect())
 
