@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadwatch.operators.accidents import EVENT_ORDER, accidents
 from roadwatch.operators.hazards import hazard_warnings
 from roadwatch.operators.incidents import stopped_vehicle_incidents
+from roadwatch.operators.jams import traffic_jams
 from roadwatch.operators.sections import (
     SHORT_SESSION_GAP,
     avg_speed_fines,
@@ -105,6 +106,11 @@ def run_hazard_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hazard_warnings(position_reports(spark, tables_dir))
 
 
+def run_traffic_jams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slow stretches of road that touch in place and time, joined into jams."""
+    return traffic_jams(position_reports(spark, tables_dir))
+
+
 def run_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips between every two segments, with their median duration."""
     return trip_flows(position_reports(spark, tables_dir))
