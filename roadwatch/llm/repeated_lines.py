@@ -27,6 +27,9 @@ from roadwatch.llm.wordhash import mix, text_slices, word_hashes
 RARITY_COUNTS = 1 << 20
 # Bit masks that put lines in different orders when a block picks whom to compare with.
 HUB_ORDERS = (0, 0x2AAAAAAAAAAAAAAA, 0x1999999999999999, 0x61C3C3C3C3C3C3C3)
+# Words are compared as characters from beyond the basic plane: a million, so that unequal ones rarely meet.
+_FIRST_CHARACTER = np.uint64(0x10000)
+_CHARACTERS = np.uint64(0x100000)
 _PARTS_WORDS = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
 
@@ -109,8 +112,8 @@ def _rarest_pairs(counts: Broadcast, min_words: int, least: float):
                 fresh[1:] = (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])
                 pairs, owner = pairs[fresh], owner[fresh]
                 rank = np.arange(len(pairs)) - np.searchsorted(owner, owner)
-                # A similar line may be longer, and then more of its words may differ.
-                chosen = rank <= 2 * np.floor((1 - least) / least * count[owner] + 1e-9)
+                # A longer line may differ in more words, but the words it adds take one pair each, not two.
+                chosen = rank <= np.floor(2 * (1 - least) * count[owner] + 1e-9)
                 pairs, owner = pairs[chosen], owner[chosen]
                 columns = (line[owner], _parities(hashes, count)[owner], count[owner], pairs.view(np.int64))
                 yield pa.record_batch([pa.array(c) for c in columns], names=["line", "parities", "words", "block"])
@@ -138,10 +141,10 @@ def repeated_lines(
         "distinct-lines",
     )
     near = staged(_lines_with_near_ones(_texts(docs, id_col, text_col).select("text"), min_words, min_similarity), "near-lines")
-    texts = staged(_texts_of(near, lines, docs, id_col, text_col), "line-texts")
-    links = staged(_similar(_hub_pairs(near, min_similarity), texts, min_similarity), "line-links")
+    spellings = staged(_spellings(near, lines, docs, id_col, text_col), "line-spellings")
+    links = staged(_similar(_hub_pairs(near, min_similarity), spellings, min_similarity), "line-links")
     groups = connected_components(links)
-    rest = staged(_similar(_open_pairs(near, groups, min_similarity), texts, min_similarity), "line-links")
+    rest = staged(_similar(_open_pairs(near, groups, min_similarity), spellings, min_similarity), "line-links")
     if not rest.isEmpty():
         groups = connected_components(links.union(rest))
     placed = lines.join(groups, lines.line == groups.node, "left").select(
@@ -203,49 +206,27 @@ def _open_pairs(near: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     return pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct()
 
 
-def _texts_of(near: DataFrame, lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``line``, ``text`` of one occurrence of each line."""
+def _spellings(near: DataFrame, lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``line``, ``spelling``: each line with one character for every word."""
+
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch.column(1)):
+                hashes, ends = word_hashes(data, offsets, _PARTS_WORDS)
+                characters = (hashes % _CHARACTERS + _FIRST_CHARACTER).astype("<u4")
+                spellings = [characters[s:e].tobytes().decode("utf-32-le") for s, e in zip(ends[:-1], ends[1:])]
+                yield pa.record_batch([batch.column(0)[rows], pa.array(spellings, pa.string())], names=["line", "spelling"])
+
     places = near.select("line").distinct().join(lines.select("line", "first"), "line")
     places = places.select("line", "first.doc_id", "first.line_no")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     text = F.get(F.split("text", "\n"), F.col("line_no"))
-    return texts.join(places, "doc_id").groupBy("line").agg(F.min(text).alias("text"))
+    one = texts.join(places, "doc_id").groupBy("line").agg(F.min(text).alias("text"))
+    return one.mapInArrow(spelled, "line long, spelling string")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+def _similar(pairs: DataFrame, spellings: DataFrame, least: float) -> DataFrame:
     """The pairs whose words are nearly the same, in order."""
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = []
-            for column in batch.columns[2:]:
-                for _, data, offsets in text_slices(column):
-                    hashes, ends = word_hashes(data, offsets, _PARTS_WORDS)
-                    words += [hashes[s:e] for s, e in zip(ends[:-1], ends[1:])]
-            n = len(batch)
-            near = [word_edits(x, y) <= (1 - least) * max(len(x), len(y)) + 1e-9 for x, y in zip(words[:n], words[n:])]
-            near = pa.array(near, pa.bool_())
-            yield pa.record_batch([c.filter(near) for c in batch.columns[:2]], names=["a", "b"])
-
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
-
-
-def word_edits(x: np.ndarray, y: np.ndarray) -> int:
-    """Words to insert, delete or replace to turn one sequence into the other."""
-    n = min(len(x), len(y))
-    same = x[:n] == y[:n]
-    head = n if same.all() else int(same.argmin())
-    x, y = x[head:], y[head:]
-    n = min(len(x), len(y))
-    same = x[len(x) - n :][::-1] == y[len(y) - n :][::-1]
-    tail = n if same.all() else int(same.argmin())
-    x, y = x[: len(x) - tail], y[: len(y) - tail]
-    steps = np.arange(len(y) + 1)
-    row = steps
-    for k, word in enumerate(x, 1):
-        best = np.empty_like(row)
-        best[0] = k
-        best[1:] = np.minimum(row[1:] + 1, row[:-1] + (y != word))
-        row = np.minimum.accumulate(best - steps) + steps
-    return int(row[-1])
+    both = pairs.join(spellings.toDF("a", "x"), "a").join(spellings.toDF("b", "y"), "b")
+    edits = f"int(floor(greatest(length(x), length(y)) * {1 - least} + 1e-9D))"
+    return both.where(f"levenshtein(x, y, {edits}) >= 0").select("a", "b")

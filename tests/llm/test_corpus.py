@@ -18,7 +18,7 @@ from roadwatch.llm.language import detected, train_language_model
 from roadwatch.llm.near_duplicates import near_duplicates
 from roadwatch.llm.neighbours import Settings, nearest_neighbours, search_graph
 from roadwatch.llm.prefix_tokens import PrefixCounter, characters_within, prefix_tokens, tokens_of_prefix
-from roadwatch.llm.repeated_lines import repeated_lines, without_lines, word_edits
+from roadwatch.llm.repeated_lines import repeated_lines, without_lines
 from roadwatch.llm.sharding import shuffled_shards
 from roadwatch.llm.token_files import IdEncoder, read_token_files, write_token_files
 from roadwatch.llm.url_reputation import ALLOW, BLOCK, host_reputation, judged_pages
@@ -277,6 +277,16 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert left[1] == rows[0][1] and left[2] == "own words\n\n" and left[3] == "" and left[4] is None
 
 
+def _word_edits(x, y):
+    """Words to insert, delete or replace to turn one list into the other."""
+    row = list(range(len(y) + 1))
+    for k, word in enumerate(x, 1):
+        above, row = row, [k]
+        for j, other in enumerate(y):
+            row.append(min(above[j + 1] + 1, row[j] + 1, above[j] + (word != other)))
+    return row[-1]
+
+
 def test_similar_lines_of_any_length_are_found(spark):
     rng, lines = random.Random(4), []
     for n in range(5, 41):
@@ -290,8 +300,9 @@ def test_similar_lines_of_any_length_are_found(spark):
         lines.append(words[: n // 2] + ["added"] + words[n // 2 :])
     group = list(range(len(lines)))
     for a, b in combinations(range(len(lines)), 2):
-        x, y = (np.array(lines[k]) for k in (a, b))
-        if 5 * word_edits(x, y) <= max(len(x), len(y)):
+        x, y = lines[a], lines[b]
+        longest = max(len(x), len(y))
+        if 5 * abs(len(x) - len(y)) <= longest and 5 * _word_edits(x, y) <= longest:
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(lines)], "doc_id long, text string")
