@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadwatch.operators.accidents import EVENT_ORDER, accidents
 from roadwatch.operators.hazards import hazard_warnings
 from roadwatch.operators.incidents import stopped_vehicle_incidents
+from roadwatch.operators.forecast import speed_forecast
 from roadwatch.operators.jams import traffic_jams
 from roadwatch.operators.sections import (
     SHORT_SESSION_GAP,
@@ -111,6 +112,11 @@ def run_traffic_jams(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic_jams(position_reports(spark, tables_dir))
 
 
+def run_speed_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean speed of every segment in each five minutes of the second day, beside its forecast."""
+    return speed_forecast(position_reports(spark, tables_dir))
+
+
 def run_trip_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips between every two segments, with their median duration."""
     return trip_flows(position_reports(spark, tables_dir))
