@@ -23,7 +23,7 @@ from roadwatch.llm.components import connected_components
 from roadwatch.llm.staging import staged
 from roadwatch.llm.wordhash import mix, text_slices, word_hashes
 
-# Size of the table that tells rare word pairs from common ones: 8 MB.
+# Size of the table that tells rare words from common ones: 8 MB.
 RARITY_COUNTS = 1 << 20
 # Bit masks that put lines in different orders when a block picks whom to compare with.
 HUB_ORDERS = (0, 0x2AAAAAAAAAAAAAAA, 0x1999999999999999, 0x61C3C3C3C3C3C3C3)
@@ -82,13 +82,21 @@ def _parities(hashes: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.bitwise_xor.reduceat(bits, np.cumsum(count) - count).view(np.int64)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rarity(counts: np.ndarray, hashes: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each word pair of the lines, how common its words are, and whether one of them occurs nowhere else."""
+    ends = np.cumsum(count)
+    often = counts[(hashes % np.uint64(RARITY_COUNTS)).astype(np.int64)].astype(float)
+    most = float(counts.max())
+    before, after = np.insert(often, ends - count, most), np.insert(often, ends, most)
+    return before * after, np.minimum(before, after) <= 1
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(RARITY_COUNTS, np.int64)
     for batch in batches:
         for _, data, offsets in text_slices(batch.column(0)):
-            *_, count, hashes = _lines(data, offsets)
-            pairs, _ = _word_pairs(hashes, count)
-            total += np.bincount((pairs % np.uint64(RARITY_COUNTS)).astype(np.int64), minlength=RARITY_COUNTS)
+            hashes, _ = word_hashes(data, offsets, _PARTS_WORDS)
+            total += np.bincount((hashes % np.uint64(RARITY_COUNTS)).astype(np.int64), minlength=RARITY_COUNTS)
     filled = np.flatnonzero(total)
     yield pa.record_batch([pa.array(filled.astype(np.int32)), pa.array(total[filled])], names=["place", "n"])
 
@@ -104,16 +112,18 @@ def _rarest_pairs(counts: Broadcast, min_words: int, least: float):
                 wanted = np.zeros(len(line), bool)
                 wanted[np.unique(line, return_index=True)[1]] = True
                 wanted = (wanted & (count >= min_words))[owner]
-                pairs, owner = pairs[wanted], owner[wanted]
-                often = counts.value[(pairs % np.uint64(RARITY_COUNTS)).astype(np.int64)]
+                often, single = _rarity(counts.value, hashes, count)
+                pairs, owner, often, single = pairs[wanted], owner[wanted], often[wanted], single[wanted]
                 order = np.lexsort((pairs, often, owner))
-                pairs, owner = pairs[order], owner[order]
+                pairs, owner, single = pairs[order], owner[order], single[order]
                 fresh = np.ones(len(pairs), bool)
                 fresh[1:] = (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])
-                pairs, owner = pairs[fresh], owner[fresh]
+                pairs, owner, single = pairs[fresh], owner[fresh], single[fresh]
                 rank = np.arange(len(pairs)) - np.searchsorted(owner, owner)
                 # A longer line may differ in more words, but the words it adds take one pair each, not two.
                 chosen = rank <= np.floor(2 * (1 - least) * count[owner] + 1e-9)
+                # No other line has a pair with a word that occurs once.
+                chosen &= ~single
                 pairs, owner = pairs[chosen], owner[chosen]
                 columns = (line[owner], _parities(hashes, count)[owner], count[owner], pairs.view(np.int64))
                 yield pa.record_batch([pa.array(c) for c in columns], names=["line", "parities", "words", "block"])
@@ -140,8 +150,9 @@ def repeated_lines(
         ),
         "distinct-lines",
     )
-    near = staged(_lines_with_near_ones(_texts(docs, id_col, text_col).select("text"), min_words, min_similarity), "near-lines")
-    spellings = staged(_spellings(near, lines, docs, id_col, text_col), "line-spellings")
+    texts = _texts(docs, id_col, text_col)
+    near = staged(_lines_with_near_ones(texts.select("text"), min_words, min_similarity), "near-lines")
+    spellings = staged(_spellings(near, lines, texts), "line-spellings")
     links = staged(_similar(_hub_pairs(near, min_similarity), spellings, min_similarity), "line-links")
     groups = connected_components(links)
     rest = staged(_similar(_open_pairs(near, groups, min_similarity), spellings, min_similarity), "line-links")
@@ -170,7 +181,7 @@ def without_lines(docs: DataFrame, repeated: DataFrame, id_col: str = "doc_id",
 def _lines_with_near_ones(texts: DataFrame, min_words: int, least: float) -> DataFrame:
     """``line``, ``parities``, ``words``, ``block`` where another line with that block may be similar."""
     counts = np.zeros(RARITY_COUNTS, np.int64)
-    found = texts.mapInArrow(_pair_counts, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    found = texts.mapInArrow(_word_counts, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts[found["place"].to_numpy()] = found["n"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(counts)
     rarest = _rarest_pairs(shared, min_words, least)
@@ -206,23 +217,26 @@ def _open_pairs(near: DataFrame, groups: DataFrame, least: float) -> DataFrame:
     return pairs.select(F.least("a.line", "b.line").alias("a"), F.greatest("a.line", "b.line").alias("b")).distinct()
 
 
-def _spellings(near: DataFrame, lines: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``line``, ``spelling``: each line with one character for every word."""
+def _spellings(near: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """``line``, ``spelling``: each near line with one character for every word."""
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch.column(1)):
-                hashes, ends = word_hashes(data, offsets, _PARTS_WORDS)
+            for rows, data, offsets in text_slices(batch.column(0)):
+                doc, number, line, count, hashes = _lines(data, offsets)
+                numbers = batch.column(1)[rows]
+                owner = np.repeat(np.arange(len(numbers)), numbers.value_lengths().to_numpy())
+                asked = owner << 32 | numbers.flatten().to_numpy()
+                chosen = np.flatnonzero(np.isin(doc << 32 | number, asked))
                 characters = (hashes % _CHARACTERS + _FIRST_CHARACTER).astype("<u4")
-                spellings = [characters[s:e].tobytes().decode("utf-32-le") for s, e in zip(ends[:-1], ends[1:])]
-                yield pa.record_batch([batch.column(0)[rows], pa.array(spellings, pa.string())], names=["line", "spelling"])
+                ends = np.cumsum(count)
+                spellings = [characters[ends[k] - count[k] : ends[k]].tobytes().decode("utf-32-le") for k in chosen]
+                yield pa.record_batch([pa.array(line[chosen]), pa.array(spellings, pa.string())], names=["line", "spelling"])
 
     places = near.select("line").distinct().join(lines.select("line", "first"), "line")
-    places = places.select("line", "first.doc_id", "first.line_no")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    text = F.get(F.split("text", "\n"), F.col("line_no"))
-    one = texts.join(places, "doc_id").groupBy("line").agg(F.min(text).alias("text"))
-    return one.mapInArrow(spelled, "line long, spelling string")
+    places = places.groupBy("first.doc_id").agg(F.collect_list("first.line_no").alias("numbers"))
+    asked = texts.join(places, "doc_id").select("text", "numbers")
+    return asked.mapInArrow(spelled, "line long, spelling string").dropDuplicates(["line"])
 
 
 def _similar(pairs: DataFrame, spellings: DataFrame, least: float) -> DataFrame:
