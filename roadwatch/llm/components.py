@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.staging import staged
+from roadwatch.llm.staging import Rewritten
+
+# A node with more than this share of all links is looked up in a broadcast table, which so has fewer than 1,000 rows.
+HOT_SHARE = 0.001
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -13,21 +16,22 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
 
     Alternates the two star steps of Kiveris et al. (2014): every node hands its
     greater neighbours, then its smaller ones, to its least neighbour. Each
-    round is two aggregations and two joins over the links, written to the
-    shared folder; long chains shrink by a constant factor a round. A
-    component's least node is not listed itself. Links with a null end and
-    links of a node with itself count for nothing.
+    round is a few aggregations and joins over the links, written to the
+    shared folder; long chains shrink by a constant factor a round. The links of
+    a node that very many name are not brought together. A component's least
+    node is not listed itself. Links with a null end and links of a node with
+    itself count for nothing.
     """
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
-    edges = staged(edges, "links")
+    table = Rewritten("links")
+    edges = table.staged(edges)
     before = _fingerprint(edges)
     while before[0]:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("least")).withColumn("least", F.least("u", "least"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).distinct()
-        least = large.groupBy("u").agg(F.min("v").alias("least"))
-        moved = large.join(least, "u").where("v > least").select(F.col("v").alias("u"), F.col("least").alias("v"))
-        edges = staged(moved.union(least).distinct(), "links")
+        # A node without smaller neighbours is the least one around it, and its links stay.
+        large = _with_least(edges, "v", before[0]).select("u", F.coalesce("least", "v").alias("v")).distinct()
+        small = _with_least(large, "u", before[0])
+        moved = small.where("v > least").select(F.col("v").alias("u"), F.col("least").alias("v"))
+        edges = table.staged(moved.union(small.select("u", F.col("least").alias("v"))).distinct())
         after = _fingerprint(edges)
         if after == before:
             break
@@ -35,6 +39,14 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
 
 
+def _with_least(edges: DataFrame, end: str, count: int) -> DataFrame:
+    """Add ``least``, the least smaller neighbour of the node at one ``end``; null if it has none."""
+    least = edges.groupBy(F.col("u").alias(end)).agg(F.min("v").alias("least"))
+    hot = edges.groupBy(end).count().where(F.col("count") > count * HOT_SHARE).select(end)
+    of_hot = edges.join(F.broadcast(hot.join(least, end, "left")), end)
+    return of_hot.unionByName(edges.join(F.broadcast(hot), end, "left_anti").join(least, end, "left"))
+
+
 def _fingerprint(edges: DataFrame) -> tuple:
     row = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     return row[0], row[1]

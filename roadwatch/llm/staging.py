@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from roadwatch.workspace import new_run_folder
+from roadwatch.workspace import new_run_folder, remove_own_folder
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -17,3 +17,19 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     folder = new_run_folder(spark, purpose)
     df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+class Rewritten:
+    """A table that a loop works out anew from its last state; only the last state is kept."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose, self._folder = purpose, None
+
+    def staged(self, df: DataFrame) -> DataFrame:
+        """Write and read ``df`` as ``staged`` does, then delete what this object wrote before."""
+        spark = df.sparkSession
+        before, self._folder = self._folder, new_run_folder(spark, self._purpose)
+        df.write.parquet(self._folder)
+        if before:
+            remove_own_folder(spark, before)
+        return spark.read.schema(df.schema).parquet(self._folder)
