@@ -4,9 +4,10 @@ The graph holds each vector's nearest others found so far. It starts from
 neighbours in sort orders along random directions and improves by NN-descent
 (Dong et al., 2011): two vectors with a common neighbour are likely near each
 other, so every round joins the neighbours of each vector with their vectors,
-compares them among themselves and keeps the nearest, until few lists change. A search walks the graph
-from the nearest vectors it knows to their neighbours until no nearer ones turn
-up. Equal vectors are one node of the graph.
+compares them among themselves and keeps the nearest, until few lists change.
+Only pairs with a neighbour that is new since the last round are compared. A
+search walks the graph from the nearest vectors it knows to their neighbours
+until no nearer ones turn up. Equal vectors are one node of the graph.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.staging import staged
+from roadwatch.llm.staging import Rewritten, staged
 
-NEAR = "array<struct<d: float, id: bigint>>"
+# Neighbours of a node; fresh ones came with the last round.
+NEAR = "array<struct<d: float, id: bigint, fresh: boolean>>"
 
 
 class Settings:
@@ -39,16 +41,16 @@ class Settings:
 
 
 def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Columns ``id``, ``vector`` without null, zero and non-finite vectors, of the most common length."""
+    """Columns ``id``, ``vector`` without null, zero and non-finite vectors, of the most common length, each row once."""
     rows = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return rows.where(F.size("vector") == (length["length"] if length else 0))
+    return rows.where(F.size("vector") == (length["length"] if length else 0)).distinct()
 
 
 def neighbour_graph(nodes: DataFrame, settings: type[Settings] = Settings) -> DataFrame:
-    """Each node's nearest others: ``id``, ``near`` (distance and id, nearest first)."""
+    """Each node's nearest others: ``id``, ``near`` (distance, id and whether it is fresh, nearest first)."""
     nodes = staged(nodes.select("id", "vector").mapInArrow(_compact, "id long, code binary"), "codes")
     count = nodes.count()
     parts = max(-(-count // (settings.block * 8)), 1)
@@ -59,13 +61,14 @@ def neighbour_graph(nodes: DataFrame, settings: type[Settings] = Settings) -> Da
         .mapInArrow(_near_in_block(settings.block, settings.neighbours), f"id long, near {NEAR}")
         for k in range(settings.orders)
     ]
-    graph = staged(_nearest(reduce(DataFrame.union, starts), settings.neighbours), "graph")
+    table, fresh_ones = Rewritten("graph"), F.filter("near", lambda x: x["fresh"])
+    graph = table.staged(_merged(reduce(DataFrame.union, starts), settings.neighbours))
     fresh = count * settings.neighbours if count > settings.block else 0
     while fresh > settings.settled * count * settings.neighbours:
         met = _meetings(graph, nodes, settings).mapInArrow(_introduced(settings.neighbours), f"id long, near {NEAR}")
-        improved = staged(_improved(graph, met, settings.neighbours), "graph")
-        fresh = improved.agg(F.sum("fresh")).first()[0]
-        graph = improved.drop("fresh")
+        known = F.transform("near", lambda x: x.withField("fresh", F.lit(False)))
+        graph = table.staged(_merged(graph.select("id", known.alias("near")).union(met), settings.neighbours))
+        fresh = graph.agg(F.sum(F.size(fresh_ones))).first()[0]
     return graph
 
 
@@ -119,7 +122,9 @@ def _near_in_block(block: int, keep: int):
                 # The last block reaches back, so that it is a full one too.
                 part = batch.slice(max(min(start, len(batch) - block), 0), block)
                 ids, d = part.column(0).to_numpy(), _distances(_expanded(part.column(1).to_pylist()))
-                yield _near_rows(ids, *_smallest(d, ids, keep))
+                near, others = _smallest(d, ids, keep)
+                owner = np.repeat(ids, near.shape[1])
+                yield _lists(owner, near.ravel(), others.ravel(), np.ones(near.size, bool))
 
     return near
 
@@ -130,78 +135,85 @@ def _smallest(d: np.ndarray, ids: np.ndarray, keep: int) -> tuple[np.ndarray, np
     return np.take_along_axis(d, chosen, 1), ids[chosen]
 
 
-def _near_rows(ids: np.ndarray, d: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
-    pairs = pa.StructArray.from_arrays([pa.array(d.ravel().astype(np.float32)), pa.array(others.ravel())], ["d", "id"])
-    offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * np.int32(d.shape[1]))
-    return pa.record_batch([pa.array(ids), pa.ListArray.from_arrays(offsets, pairs)], names=["id", "near"])
+def _lists(to: np.ndarray, d: np.ndarray, other: np.ndarray, fresh: np.ndarray) -> pa.RecordBatch:
+    """One list for each run of equal nodes in ``to``."""
+    first = np.flatnonzero(np.append(True, to[1:] != to[:-1])) if len(to) else np.zeros(0, int)
+    columns = [pa.array(d.astype(np.float32)), pa.array(other), pa.array(fresh)]
+    near = pa.StructArray.from_arrays(columns, ["d", "id", "fresh"])
+    offsets = pa.array(np.append(first, len(to)).astype(np.int32))
+    return pa.record_batch([pa.array(to[first]), pa.ListArray.from_arrays(offsets, near)], names=["id", "near"])
 
 
-def _nearest(found: DataFrame, keep: int) -> DataFrame:
-    """Merge lists of neighbours and keep the nearest of each node."""
-    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
-    return found.groupBy("id").agg(F.slice(merged, 1, keep).alias("near"))
+def _nearest(to: np.ndarray, d: np.ndarray, other: np.ndarray, fresh: np.ndarray, keep: int) -> pa.RecordBatch:
+    """Lists of the nearest distinct others of each node; one known before is not fresh."""
+    order = np.lexsort((d, fresh, other, to))
+    to, d, other, fresh = (x[order] for x in (to, d, other, fresh))
+    once = np.ones(len(to), bool)
+    once[1:] = (to[1:] != to[:-1]) | (other[1:] != other[:-1])
+    to, d, other, fresh = (x[once] for x in (to, d, other, fresh))
+    order = np.lexsort((other, d, to))
+    to, d, other, fresh = (x[order] for x in (to, d, other, fresh))
+    near = np.arange(len(to)) - np.searchsorted(to, to) < keep
+    return _lists(*(x[near] for x in (to, d, other, fresh)))
+
 
+def _merged(lists: DataFrame, keep: int) -> DataFrame:
+    """All lists of each node as one, cut to the nearest."""
 
-def _improved(graph: DataFrame, met: DataFrame, keep: int) -> DataFrame:
-    """The graph with nearer neighbours from ``met``; ``fresh`` counts those that a list did not have."""
-    lists = graph.withColumn("old", F.lit(True)).union(met.withColumn("old", F.lit(False)))
-    merged = F.array_sort(F.array_distinct(F.flatten(F.collect_list("near"))))
-    had = F.flatten(F.collect_list(F.when(F.col("old"), F.col("near.id"))))
-    lists = lists.groupBy("id").agg(F.slice(merged, 1, keep).alias("near"), had.alias("had"))
-    return lists.select("id", "near", F.size(F.array_except("near.id", "had")).alias("fresh"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = batch.column(1)
+            to = np.repeat(batch.column(0).to_numpy(), near.value_lengths().to_numpy())
+            d, other, fresh = (near.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            yield _nearest(to, d, other, fresh, keep)
+
+    gathered = lists.groupBy("id").agg(F.flatten(F.collect_list("near")).alias("near"))
+    return gathered.mapInArrow(merge, f"id long, near {NEAR}")
 
 
 def _meetings(graph: DataFrame, nodes: DataFrame, settings: type[Settings]) -> DataFrame:
-    """For each node, its neighbours and the nearest that name it, with their vectors and their own reach."""
+    """For each node, its neighbours and the nearest that name it, with their vectors and their own reach.
+
+    Nodes without a fresh one among these are left out.
+    """
     reach = F.col("near")[F.size("near") - 1]["d"]
-    named = graph.select("id", reach.alias("reach"), F.explode("near").alias("other"))
-    back = named.select(F.col("other.id").alias("host"), F.col("id").alias("guest"), F.col("other.d").alias("d"))
+    named = graph.select("id", F.explode("near").alias("other"))
+    back = named.select(F.col("other.id").alias("host"), F.col("id").alias("guest"), "other.fresh", F.col("other.d").alias("d"))
     rank = F.row_number().over(Window.partitionBy("host").orderBy("d", "guest"))
-    back = back.withColumn("rank", rank).where(F.col("rank") <= settings.linked_back).select("host", "guest")
-    ahead = named.select(F.col("id").alias("host"), F.col("other.id").alias("guest"))
-    guests = nodes.join(graph.select("id", reach.alias("reach")), "id")
-    guests = guests.select(F.col("id").alias("guest"), F.struct("id", "reach", "code").alias("with"))
-    return ahead.union(back).distinct().join(guests, "guest").groupBy("host").agg(F.collect_list("with").alias("guests"))
+    back = back.withColumn("rank", rank).where(F.col("rank") <= settings.linked_back).select("host", "guest", "fresh")
+    ahead = named.select(F.col("id").alias("host"), F.col("other.id").alias("guest"), "other.fresh")
+    met = ahead.union(back).groupBy("host").agg(F.collect_set(F.struct("guest", "fresh")).alias("guests"))
+    met = met.where(F.exists("guests", lambda g: g["fresh"])).select("host", F.inline("guests"))
+    guests = nodes.join(graph.select("id", reach.alias("reach")), "id").withColumnRenamed("id", "guest")
+    met = met.join(guests, "guest").select("host", F.struct("guest", "reach", "code", "fresh").alias("with"))
+    return met.groupBy("host").agg(F.collect_list("with").alias("guests"))
 
 
 def _introduced(keep: int):
-    """Compare the guests of each node with each other; tell each of those nearer than it had."""
+    """Compare the guests of each node with the fresh ones; tell each of those nearer than it had."""
 
     def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 256):
                 lists = batch.column(1).slice(start, 256)
-                all_ids, reach, codes = (lists.flatten().field(k) for k in range(3))
-                x, all_ids, reach = _expanded(codes.to_pylist()), all_ids.to_numpy(), reach.to_numpy()
+                ids, reach, codes, fresh = (lists.flatten().field(k) for k in range(4))
+                x, ids, reach = _expanded(codes.to_pylist()), ids.to_numpy(), reach.to_numpy()
+                fresh = fresh.to_numpy(zero_copy_only=False)
                 ends = np.cumsum(lists.value_lengths().to_numpy())
                 to, d, other = [], [], []
                 for a, b in zip([0, *ends], ends):
-                    near = _distances(x[a:b])
-                    row, column = np.nonzero(near < reach[a:b, None])
-                    to.append(all_ids[a:b][row])
-                    other.append(all_ids[a:b][column])
+                    near, new = _distances(x[a:b]), fresh[a:b]
+                    wanted = (near < reach[a:b, None]) & (new[:, None] | new) & (ids[a:b, None] != ids[a:b])
+                    row, column = np.nonzero(wanted)
+                    to.append(ids[a:b][row])
+                    other.append(ids[a:b][column])
                     d.append(near[row, column])
-                yield _grouped(np.concatenate(to), np.concatenate(d), np.concatenate(other), keep)
+                to, d, other = map(np.concatenate, (to, d, other))
+                yield _nearest(to, d, other, np.ones(len(to), bool), keep)
 
     return introduce
 
 
-def _grouped(to: np.ndarray, d: np.ndarray, other: np.ndarray, keep: int) -> pa.RecordBatch:
-    """Lists of the nearest distinct others of each node."""
-    order = np.lexsort((other, d, to))
-    to, d, other = to[order], d[order].astype(np.float32), other[order]
-    fresh = np.ones(len(to), bool)
-    fresh[1:] = (to[1:] != to[:-1]) | (other[1:] != other[:-1])
-    to, d, other = to[fresh], d[fresh], other[fresh]
-    first = np.flatnonzero(np.concatenate([[True], to[1:] != to[:-1]])) if len(to) else np.zeros(0, int)
-    rank = np.arange(len(to)) - np.repeat(first, np.diff(np.append(first, len(to))))
-    to, d, other = (x[rank < keep] for x in (to, d, other))
-    ids, counts = np.unique(to, return_counts=True)
-    pairs = pa.StructArray.from_arrays([pa.array(d), pa.array(other)], ["d", "id"])
-    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-    return pa.record_batch([pa.array(ids), pa.ListArray.from_arrays(offsets, pairs)], names=["id", "near"])
-
-
 def nearest_neighbours(
     table: DataFrame,
     queries: DataFrame,
@@ -214,13 +226,15 @@ def nearest_neighbours(
 
     Columns: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``, the Euclidean
     distance in double precision; ties go to the smaller id. A row is no neighbour
-    of the query with its own id. Null, zero and non-finite vectors take no part.
+    of the query with its own id. Null, zero and non-finite vectors take no part;
+    a row stored more than once counts once.
     """
     rows = usable_vectors(table, id_col, vector_col)
-    nodes = staged(rows.groupBy("vector").agg(F.min("id").alias("id")), "nodes")
-    copies = rows.join(nodes.withColumnRenamed("id", "node"), "vector").select("node", F.col("id").alias("vec_id"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-    copies = copies.withColumn("rank", rank).where(F.col("rank") <= k + 1).drop("rank")  # one may be the query
+    # Of equal vectors, no more than the first few can be among the nearest; one of these may be the query.
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    first = staged(rows.withColumn("copy", copy).where(F.col("copy") <= k + 1), "first-copies")
+    nodes = first.where("copy = 1").select("id", "vector")
+    copies = first.select("vector", F.col("id").alias("vec_id")).join(nodes, "vector").select(F.col("id").alias("node"), "vec_id")
 
     asked = usable_vectors(queries, id_col, vector_col).withColumnRenamed("id", "query_id")
     asked = asked.join(nodes.withColumnRenamed("id", "node"), "vector", "left")
@@ -250,7 +264,8 @@ def search_graph(
     entries = [r["id"] for r in nodes.select("id").orderBy(F.xxhash64("id")).limit(settings.entries).collect()]
     starts = F.array_distinct(F.array_compact(F.array("node", *map(F.lit, entries))))
     pool = _scored(queries.select("query_id", F.explode(starts).alias("id")), nodes, queries)
-    pool = staged(_best(pool.withColumn("seen", F.lit(False)), settings.pool), "pool")
+    table = Rewritten("pool")
+    pool = table.staged(_best(pool.withColumn("seen", F.lit(False)), settings.pool))
     step, rank = 0, F.row_number().over(Window.partitionBy("query_id").orderBy("d", "id"))
     # Each step visits the nearest nodes not seen yet, so any of them left is new.
     while step < settings.steps or not pool.withColumn("rank", rank).where((F.col("rank") <= nearest) & ~F.col("seen")).isEmpty():
@@ -260,7 +275,7 @@ def search_graph(
         reached = pool.where("visit").join(links, "id").select("query_id", F.col("link").alias("id")).distinct()
         reached = _scored(reached, nodes, queries).withColumn("seen", F.lit(False))
         known = pool.select("query_id", "id", "d", (F.col("seen") | F.col("visit")).alias("seen"))
-        pool = staged(_best(known.union(reached), settings.pool), "pool")
+        pool = table.staged(_best(known.union(reached), settings.pool))
     return pool.select("query_id", "id", "d")
 
 

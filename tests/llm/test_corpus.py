@@ -16,7 +16,7 @@ from roadwatch.llm import decontaminate, mixing
 from roadwatch.llm.components import connected_components
 from roadwatch.llm.language import detected, train_language_model
 from roadwatch.llm.near_duplicates import near_duplicates
-from roadwatch.llm.neighbours import Settings, nearest_neighbours, search_graph
+from roadwatch.llm.neighbours import Settings, nearest_neighbours, neighbour_graph, search_graph
 from roadwatch.llm.prefix_tokens import PrefixCounter, characters_within, prefix_tokens, tokens_of_prefix
 from roadwatch.llm.repeated_lines import repeated_lines, without_lines
 from roadwatch.llm.sharding import shuffled_shards
@@ -75,6 +75,22 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert {r.node: r.component for r in found} == {**{k: 0 for k in range(1, 41)}, **{k: 100 for k in range(101, 130)}}
 
 
+def test_components_of_random_links_match_a_plain_search(spark):
+    rng = random.Random(12)
+    links = [(rng.randrange(3_000), rng.randrange(3_000)) for _ in range(1_300)]
+    links += [(5_000, k) for k in range(0, 900, 2)] + [(k, 6_000) for k in range(1, 900, 2)]  # a least and a greatest hub
+    group = {k: k for link in links for k in link}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            low = min(group[a], group[b])
+            changed |= group[a] != low or group[b] != low
+            group[a] = group[b] = low
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert {r.node: r.component for r in found} == {k: g for k, g in group.items() if k != g} and len(found) == len({r.node for r in found})
+
+
 def test_language_of_odd_and_ordinary_texts(spark):
     rng = random.Random(1)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=6)) for _ in range(20))
@@ -253,6 +269,34 @@ def test_neighbours_match_brute_force(spark):
     assert len(found) == 150
 
 
+def test_descent_finds_neighbours_that_sort_orders_miss(spark):
+    class Small(Settings):
+        neighbours, linked_back, orders, block = 10, 10, 2, 16  # one order alone has no links between blocks
+
+    class Unimproved(Small):
+        settled = 1
+
+    vectors = np.random.default_rng(5).standard_normal((2_000, 8))
+    nodes = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "id long, vector array<double>")
+    d = np.linalg.norm(vectors[:, None] - vectors[None], axis=2)
+    np.fill_diagonal(d, np.inf)
+    best = np.argsort(d, axis=1)[:, :10]
+
+    def recall(settings):
+        graph = {r.id: [x.id for x in r.near] for r in neighbour_graph(nodes, settings).collect()}
+        assert len(graph) == 2_000 and all(len(set(near)) == 10 and k not in near for k, near in graph.items())
+        return np.mean([len(set(graph[k]) & set(best[k])) / 10 for k in graph])
+
+    assert recall(Unimproved) < 0.5 and recall(Small) > 0.9
+
+
+def test_a_row_stored_twice_is_one_neighbour(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [1.0, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest_neighbours(table, table.where("vec_id = 0"), k=3).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id, r.score) for r in got] == [(1, 1, 1.0), (2, 2, 3.0)]
+
+
 def test_a_search_goes_on_until_no_nearer_nodes_turn_up(spark):
     class Narrow(Settings):
         pool, steps, width, entries = 4, 1, 1, 1
