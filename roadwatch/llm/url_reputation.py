@@ -2,7 +2,8 @@
 
 Reputation is empirical Bayes: a host's rate of bad pages is a beta-binomial whose
 prior is its registered domain's rate, whose prior is its suffix's, whose prior is
-the overall rate. How strongly each level holds to the one above is read from how
+the overall rate. The registered domain is the name before the suffix; a suffix is the
+last label, or the last two of hosts such as ``shop.co.uk``. How strongly each level holds to the one above is read from how
 much the rates differ in the data. A host is blocked when even the lower bound of
 its rate is above the limit, so a few bad pages do not condemn a small host.
 All steps are DataFrame expressions.
@@ -15,9 +16,15 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.llm.staging import staged
+
 ALLOW, BLOCK = "allow", "block"
-DOMAIN = r"([^.]+\.[^.]+)$"
-SUFFIX = r"([^.]+)$"
+# Labels under which many countries register domains.
+SECOND_LEVEL = "ac|co|com|edu|go|gov|ne|net|or|org"
+SUFFIX = rf"(?:^|\.)((?:{SECOND_LEVEL})\.[a-z]{{2}}|[^.]+)$"
+DOMAIN = rf"(?:^|\.)([^.]+\.(?:(?:{SECOND_LEVEL})\.[a-z]{{2}}|[^.]+))$"
+ADDRESS = r"^[\d.]+$|^\["  # a numeric address has no domain above it
+PORT = r":\d*$"
 # Share of the spread that counts as difference between groups where the data cannot tell.
 UNKNOWN_SPREAD = 0.1
 
@@ -47,7 +54,8 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     """
     hosts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("k"))
     domain = F.regexp_extract("host", DOMAIN, 1)
-    hosts = hosts.withColumn("domain", F.when(domain == "", F.col("host")).otherwise(domain))
+    hosts = hosts.withColumn("domain", F.when((domain == "") | F.col("host").rlike(ADDRESS), F.col("host")).otherwise(domain))
+    hosts = staged(hosts, "host-outcomes")
     domains = hosts.groupBy("domain").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     domains = domains.withColumn("suffix", F.regexp_extract("domain", SUFFIX, 1))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
@@ -84,17 +92,19 @@ def judged_pages(
 
     The verdict is the rule's; without one, a host is blocked whose rate of bad
     pages exceeds ``limit`` by so many posterior deviations. Null addresses have
-    an empty host, which is always allowed. Columns of these names are replaced.
+    an empty host, which is always allowed. A host has one reputation on all its
+    ports. Columns of these names are replaced.
     """
     host, path = host_and_path(F.col(url_col))
     placed = pages.withColumns({"_bad": F.col(bad_col), "host": host, "path": path})
-    known = host_reputation(placed.select("host", F.col("_bad").alias("bad")))
+    placed = placed.withColumn("_site", F.regexp_replace("host", PORT, ""))
+    known = host_reputation(placed.select(F.col("_site").alias("host"), F.col("_bad").alias("bad")))
     bad_hosts = known.where((F.col("rate") - deviations * F.col("deviation") > limit) & (F.col("host") != ""))
     by_host = F.when(F.col("_blocked"), BLOCK).otherwise(ALLOW)
     verdict = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], by_host) if rules else by_host
     return (
         placed.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-        .join(bad_hosts.select("host", F.lit(True).alias("_blocked")), "host", "left")
+        .join(bad_hosts.select(F.col("host").alias("_site"), F.lit(True).alias("_blocked")), "_site", "left")
         .withColumn("verdict", verdict)
-        .drop("_bad", "_blocked")
+        .drop("_bad", "_blocked", "_site")
     )
