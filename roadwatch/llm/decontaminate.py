@@ -103,6 +103,7 @@ def benchmark_leaks(
     item_text_col: str = "text",
     words: int = 8,
     min_words: int = 13,
+    phrase_words: int = 4,
 ) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -110,7 +111,9 @@ def benchmark_leaks(
     matching windows), ``item_words`` and ``verbatim`` (whether all matched words
     are the item's own). An item counts as found from ``min_words`` matched words
     on, or all its words if it has fewer. Items of fewer than ``words`` words and
-    windows of slots mostly match only with the item's own values. Null and empty
+    windows of slots mostly match only with the item's own values. Items of fewer
+    than ``phrase_words`` words, such as "Yes", say nothing inside a text: they are
+    found only where a document holds no other words. Null and empty
     texts match nothing. Rows that repeat an id count together.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), slotted_words(F.col(item_text_col)).alias("words"))
@@ -124,7 +127,9 @@ def benchmark_leaks(
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     cut = texts.select("doc_id", slotted_words(F.col("text")).alias("words"))
     none = F.array().cast("array<bigint>")
-    hashes = [F.coalesce(_window_hashes("words", form, length), none) for length, form in wanted] or [none]
+    hashes = [_window_hashes("words", form, length) for length, form in wanted]
+    hashes = [h if n >= phrase_words else F.when(F.size("words") == n, h) for h, (n, _) in zip(hashes, wanted)]
+    hashes = [F.coalesce(h, none) for h in hashes] or [none]
     names = [f"h{k}" for k in range(len(hashes))]
     zipped = F.arrays_zip(*[h.alias(name) for h, name in zip(hashes, names)])
     windows = cut.select("doc_id", F.posexplode(zipped).alias("at", "h"))

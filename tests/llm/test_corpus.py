@@ -197,6 +197,12 @@ def test_short_items_and_number_tables_match_by_value(spark):
     assert _leaks(spark, items, texts) == {(0, 0), (1, 1)}
 
 
+def test_items_of_a_few_words_match_whole_documents_only(spark):
+    # Made-up answers; the second is a common word.
+    texts = ["yes, we saw the green hills", "Yes.", "yes", "in the north", "walk in the north wind"]
+    assert _leaks(spark, ["Yes", "In the north", "We saw the green hills"], texts) == {(0, 2), (1, 0), (2, 0), (3, 1)}
+
+
 def test_every_prefix_has_the_librarys_token_count():
     tokenizer = Tokenizer.from_file(_tokenizer("byte_bpe_50k.json"))
     counter = PrefixCounter(tokenizer)
@@ -367,6 +373,45 @@ def test_rules_and_reputation_of_hosts(spark):
     assert host_reputation(pages.limit(0).select(F.col("url").alias("host"), "bad")).count() == 0
 
 
+def test_reputation_matches_a_plain_computation(spark):
+    rng = random.Random(9)
+    domains = {f"{name}.{suffix}": suffix for name in ("aa", "bb", "cc") for suffix in ("com", "co.uk", "org.uk", "uk")}
+    above = {f"h{k}.{d}": (d, s) for d, s in domains.items() for k in range(4)} | {"10.0.0.7": ("10.0.0.7", "7")}
+    rows = [(h, int(rng.random() < len(d) / 12)) for h, (d, _) in above.items() for _ in range(rng.randint(0, 30))]
+    counts = {h: (sum(x == h for x, _ in rows), sum(b for x, b in rows if x == h)) for h in above}
+
+    def summed(counts, parent):
+        groups = {}
+        for name, (n, k) in counts.items():
+            m, j = groups.get(parent[name], (0, 0))
+            groups[parent[name]] = (m + n, j + k)
+        return groups
+
+    def shrunk(counts, prior):
+        excess = sum((k - n * prior[g]) ** 2 - n * prior[g] * (1 - prior[g]) for g, (n, k) in counts.items())
+        between = excess / sum(n * (n - 1) * prior[g] * (1 - prior[g]) for g, (n, k) in counts.items())
+        strength = 1 / min(max(between, 1e-3), 0.999) - 1
+        return {g: (k + strength * prior[g]) / (n + strength) for g, (n, k) in counts.items()}
+
+    to_domain, to_suffix = {h: d for h, (d, _) in above.items()}, {d: s for d, s in above.values()}
+    by_domain = summed(counts, to_domain)
+    by_suffix = summed(by_domain, to_suffix)
+    overall = (sum(b for _, b in rows) + 0.5) / (len(rows) + 1)
+    suffixes = shrunk(by_suffix, dict.fromkeys(by_suffix, overall))
+    domains = shrunk(by_domain, {d: suffixes[to_suffix[d]] for d in by_domain})
+    hosts = shrunk(counts, {h: domains[to_domain[h]] for h in counts})
+    table = spark.createDataFrame(rows + [(h, None) for h in above], "host string, bad int")
+    got = {r.host: (r.labelled, r.rate) for r in host_reputation(table).collect()}
+    assert {h: n for h, (n, _) in got.items()} == {h: n for h, (n, _) in counts.items()}
+    assert {h: rate for h, (_, rate) in got.items()} == pytest.approx(hosts)
+
+
+def test_all_ports_of_a_host_share_its_reputation(spark):
+    rows = [("http://bad.com:8080/p", 1)] * 40 + [("http://good.org/p", 0)] * 40 + [("http://bad.com/q", None)]
+    got = judged_pages(spark.createDataFrame(rows, "url string, bad int"), {}).distinct().collect()
+    assert {(r.host, r.verdict) for r in got} == {("bad.com:8080", BLOCK), ("good.org", ALLOW), ("bad.com", BLOCK)}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
