@@ -104,6 +104,13 @@ def test_language_of_odd_and_ordinary_texts(spark):
     assert empty.score(["abc"])[0] == ["und"]
 
 
+def test_every_labelled_text_counts_in_a_language(spark):
+    n = 45_000
+    model = train_language_model(spark.range(n).selectExpr("id doc_id", "'ab' text", "'x' lang"))
+    # Each text has five n-grams: three pairs and two triples.
+    assert np.exp(model.log_probability.max()) == pytest.approx((n + 0.5) / (5 * n + model.log_probability.size / 2))
+
+
 def test_texts_unlike_all_labelled_languages_are_dropped(spark):
     # Made-up languages of a few syllables each; one has no labels, and one text is random letters.
     rng = random.Random(6)
