@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.sources.lines import INGEST_REPORTS_SQL, UPLOAD_REPORTS_SQL, ingest_reports, quarantine_lines
-from roadwatch.workspace import exists, landed
+from roadwatch.workspace import exists
 
 # Reports that agree in these are one.
 IDENTITY = ["time", "vid", "xway", "dir", "seg", "pos"]
 ARCHIVE_SCHEMA = "day int, time int, vid string, spd short, xway string, lane short, dir short, seg short, pos int"
 _COLUMNS = [field.split()[0] for field in ARCHIVE_SCHEMA.split(", ")]
 _DAY_SECONDS = 86400
+# A day's reports are worked out and written in so many shares at most.
+_DAY_SHARES = 128
 
 
 def unique_reports(reports: DataFrame) -> DataFrame:
-    """One row per report, with the greatest ``spd`` and ``lane`` of its copies and its ``day``."""
-    once = reports.groupBy(*IDENTITY).agg(F.max("spd").alias("spd"), F.max("lane").alias("lane"))
-    return once.withColumn("day", F.floor(F.col("time") / _DAY_SECONDS).cast("int")).select(_COLUMNS)
+    """One row per report, with the greatest ``spd`` and ``lane`` of its copies and its ``day``.
+
+    The rows are shuffled once, into parts that each hold a share of one day or a few.
+    """
+    day = F.floor(F.col("time") / _DAY_SECONDS).cast("int")
+    share = F.pmod(F.xxhash64("vid", "time"), F.lit(_DAY_SHARES))
+    dealt = reports.withColumn("day", day).withColumn("_share", share).repartition("day", "_share")
+    once = dealt.groupBy("day", "_share", *IDENTITY).agg(F.max("spd").alias("spd"), F.max("lane").alias("lane"))
+    return once.select(_COLUMNS)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -35,13 +43,14 @@ def add_to_archive(reports: DataFrame, archive: str) -> None:
     again changes nothing, so a load that broke off can simply be repeated.
     """
     spark = reports.sparkSession
-    new = landed(unique_reports(reports), "new-reports")
-    days = [row.day for row in new.select("day").distinct().collect()]
-    known = read_archive(spark, archive).where(F.col("day").isin(days))
-    # The days are written to the shared folder first, as they are replaced where they are read.
-    merged = landed(unique_reports(known.unionByName(new)), "archive-days")
-    writer = merged.repartition("day", F.pmod(F.xxhash64("vid", "time"), F.lit(32))).write.partitionBy("day")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(archive)
+    if exists(spark, archive):
+        days = [row.day for row in reports.select(F.floor(F.col("time") / _DAY_SECONDS).alias("day")).distinct().collect()]
+        known = read_archive(spark, archive).where(F.col("day").isin(days)).drop("day")
+        reports = known.unionByName(reports.select(known.columns))
+    # Dynamic overwriting puts the new days in place only when all of them are written, so
+    # the old ones can be read until then.
+    writer = unique_reports(reports).write.partitionBy("day").mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(archive)
 
 
 def load_archive(

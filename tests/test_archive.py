@@ -1,5 +1,7 @@
 """The report archive, loaded again and again, on made-up reports and lines."""
 
+import os
+
 import pytest
 
 from roadwatch.plans.archive import add_to_archive, load_archive, read_archive
@@ -52,3 +54,12 @@ def test_a_malformed_gateway_line_leaves_the_archive_alone(spark, scratch):
     with pytest.raises(Exception, match="malformed report line 0"):
         _load(spark, scratch, [(*REPORT[:8], 1)], ["no report"], [])
     assert _rows(read_archive(spark, f"{scratch}/archive")) == before
+
+
+def test_a_load_writes_the_archive_alone(spark, scratch):
+    folder = spark.conf.get("spark.checkpoint.dir") + "/roadwatch"
+    before = os.listdir(folder) if os.path.exists(folder) else []
+    for time in (10, 20):
+        add_to_archive(spark.createDataFrame([(1, time, "a", 50, "0", 1, 0, 5, 8100)], REPORT_SCHEMA), f"{scratch}/archive")
+    assert read_archive(spark, f"{scratch}/archive").count() == 2
+    assert (os.listdir(folder) if os.path.exists(folder) else []) == before
