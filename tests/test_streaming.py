@@ -14,7 +14,7 @@ import pytest
 from roadwatch.operators.accidents import accidents
 from roadwatch.operators.sections import avg_speed_fines
 from roadwatch.schemas import ACCIDENT_SCHEMA, AVG_SPEED_FINE_SCHEMA, POSITION_REPORT_SCHEMA, REPORT_SCHEMA
-from roadwatch.streaming.accidents import live_accidents, stream_accidents
+from roadwatch.streaming.accidents import TRACK_GROUPS, live_accidents, stream_accidents
 from roadwatch.streaming.outputs import read_output
 from roadwatch.streaming.runs import (
     await_all,
@@ -165,6 +165,18 @@ def test_live_accidents_expire_quiet_tracks(spark, scratch):
     assert got == [(0, 90), (30, 120)]
 
 
+def test_alerts_of_many_vehicles_need_no_state_row_each(spark, scratch):
+    inbox, vehicles = Inbox(spark, f"{scratch}/in"), 2 * TRACK_GROUPS
+    rows = [(k + 1, None, 30 * (k // vehicles), f"v{k % vehicles}", 0, "0", 1, 0, 3, 5000) for k in range(5 * vehicles)]
+    for cut in _cuts(rows, 2):
+        inbox.add_reports(cut)
+    query = start_append(stream_accidents(report_stream(spark, inbox.folder, max_files_per_trigger=1)), f"{scratch}/out", f"{scratch}/cp")
+    await_all([query])
+    got = Counter(tuple(r) for r in read_output(spark, f"{scratch}/out", ACCIDENT_SCHEMA).collect())
+    assert got == Counter((t, t + 90, f"v{k}", "0", 3, 0, 5000) for k in range(vehicles) for t in (0, 30))
+    assert 0 < query.lastProgress.stateOperators[0].numRowsTotal <= TRACK_GROUPS
+
+
 def test_live_fines_appear_when_the_watermark_passes_and_late_reports_are_dropped(spark, scratch):
     inbox = Inbox(spark, f"{scratch}/in")
     start = [(1, None, 1000, "a", 0, "0", 1, 0, 52, 84000), (2, None, 1240, "a", 0, "0", 1, 0, 56, 91000)]
