@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from roadwatch.llm import decontaminate, mixing
+from roadwatch.llm import components, decontaminate, mixing
 from roadwatch.llm.components import connected_components
 from roadwatch.llm.language import detected, train_language_model
 from roadwatch.llm.near_duplicates import near_duplicates
@@ -20,6 +20,7 @@ from roadwatch.llm.neighbours import Settings, nearest_neighbours, neighbour_gra
 from roadwatch.llm.prefix_tokens import PrefixCounter, characters_within, prefix_tokens, tokens_of_prefix
 from roadwatch.llm.repeated_lines import repeated_lines, without_lines
 from roadwatch.llm.sharding import shuffled_shards
+from roadwatch.llm.staging import Rewritten
 from roadwatch.llm.token_files import IdEncoder, read_token_files, write_token_files
 from roadwatch.llm.url_reputation import ALLOW, BLOCK, host_reputation, judged_pages
 
@@ -91,6 +92,20 @@ def test_components_of_random_links_match_a_plain_search(spark):
     assert {r.node: r.component for r in found} == {k: g for k, g in group.items() if k != g} and len(found) == len({r.node for r in found})
 
 
+def test_rounds_of_components_have_small_plans(spark, monkeypatch):
+    joins = []
+
+    class Watched(Rewritten):
+        def staged(self, df):
+            joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join "))
+            return super().staged(df)
+
+    monkeypatch.setattr(components, "Rewritten", Watched)
+    links = spark.createDataFrame([(k, k + 1) for k in range(9)], "a long, b long")
+    assert {r.component for r in connected_components(links).collect()} == {0}
+    assert 0 < max(joins) <= 4
+
+
 def test_language_of_odd_and_ordinary_texts(spark):
     rng = random.Random(1)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=6)) for _ in range(20))
