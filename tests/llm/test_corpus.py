@@ -18,7 +18,7 @@ from roadwatch.llm.language import detected, train_language_model
 from roadwatch.llm.near_duplicates import near_duplicates
 from roadwatch.llm.neighbours import Settings, nearest_neighbours, neighbour_graph, search_graph
 from roadwatch.llm.prefix_tokens import PrefixCounter, characters_within, prefix_tokens, tokens_of_prefix
-from roadwatch.llm.repeated_lines import repeated_lines, without_lines
+from roadwatch.llm.repeated_lines import _lines_with_close_ones, repeated_lines, without_lines
 from roadwatch.llm.sharding import shuffled_shards
 from roadwatch.llm.staging import Rewritten
 from roadwatch.llm.token_files import IdEncoder, read_token_files, write_token_files
@@ -370,6 +370,13 @@ def test_similar_lines_of_any_length_are_found(spark):
                 other[k] = "changed" + str(rng.random())[2:]
             lines.append(other)
         lines.append(words[: n // 2] + ["added"] + words[n // 2 :])
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.kept_doc_id for r in repeated_lines(docs).collect()}
+    assert got == _kept_lines(lines)
+
+
+def _kept_lines(lines):
+    """The first line of its group for each other one, by comparing all pairs."""
     group = list(range(len(lines)))
     for a, b in combinations(range(len(lines)), 2):
         x, y = lines[a], lines[b]
@@ -377,9 +384,30 @@ def test_similar_lines_of_any_length_are_found(spark):
         if 5 * abs(len(x) - len(y)) <= longest and 5 * _word_edits(x, y) <= longest:
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
+    return {k: g for k, g in enumerate(group) if k != g}
+
+
+def test_similar_lines_are_found_among_many_that_share_a_phrase(spark, monkeypatch):
+    monkeypatch.setattr("roadwatch.llm.repeated_lines.CLOSE_LINES", 2)
+    rng, lines = random.Random(6), []
+    for _ in range(60):
+        words = [*rng.choices("abcdefghijkl", k=4), "rare", "phrase", *rng.choices("abcdefghijkl", k=4)]
+        other = list(words)
+        other[rng.choice((0, 1, 8, 9))] = "m"
+        lines += [words, other]
+    rng.shuffle(lines)
     docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(lines)], "doc_id long, text string")
     got = {r.doc_id: r.kept_doc_id for r in repeated_lines(docs).collect()}
-    assert got == {k: g for k, g in enumerate(group) if k != g}
+    assert got == _kept_lines(lines)
+
+
+def test_lines_without_similar_ones_are_not_compared(spark):
+    rng = random.Random(7)
+    texts = ["\n".join(_words(rng, 30) for _ in range(20)) for _ in range(20)]
+    near = texts[0].split("\n")[3].split()
+    near[7] = "changed"
+    docs = spark.createDataFrame([(t,) for t in [*texts, " ".join(near)]], "text string")
+    assert _lines_with_close_ones(docs, 5, 0.8).count() == 1
 
 
 def test_rules_and_reputation_of_hosts(spark):
