@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from roadwatch.schemas import POSITION_REPORT_SCHEMA
+from roadwatch.workspace import look_up_files_together
 
 _BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -29,6 +30,7 @@ def report_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Typed position reports from Parquet files landing in ``folder``."""
+    look_up_files_together(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -39,6 +41,7 @@ def text_file_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Text files landing under ``folder``: ``path`` and ``length``, without their content."""
+    look_up_files_together(spark)
     reader = (
         spark.readStream.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)

@@ -62,6 +62,13 @@ def hadoop_path(spark: SparkSession, path: str):
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def look_up_files_together(spark: SparkSession) -> None:
+    """Let each task that looks up a read's files take many; by default every file is a task of its own."""
+    tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(tasks, None) is None:
+        spark.conf.set(tasks, str(spark.sparkContext.defaultParallelism))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     found, fs = hadoop_path(spark, path)
     return fs.exists(found)

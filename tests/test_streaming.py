@@ -286,6 +286,21 @@ def test_a_large_file_is_numbered_alike_when_it_is_split(spark, scratch):
     assert sorted(map(tuple, landed)) == [(k + 1, k) for k in range(2000)]
 
 
+def test_many_small_files_do_not_need_a_task_each(spark, scratch):
+    inbox, files = Inbox(spark, f"{scratch}/in"), 10 * spark.sparkContext.defaultParallelism
+    for k in range(files):
+        inbox.add_text(f"{k:03d}.csv", [f"{k},v,50,0,1,0,3,{k}", "no report"])
+    lines = text_file_stream(spark, inbox.folder)
+    query = start_line_ingest(lines, inbox.folder, f"{scratch}/table", f"{scratch}/cp", f"{scratch}/bad")
+    await_all([query])
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert tasks and max(tasks) < files
+    assert read_landed(spark, f"{scratch}/table", "seq long").count() == files
+    assert read_landed(spark, f"{scratch}/bad", "line_id long").count() == files
+
+
 def test_bytes_that_are_no_text_do_not_stop_a_quarantine(spark, scratch):
     # Deliberately broken for the test: the second line holds a byte that is not UTF-8.
     os.makedirs(f"{scratch}/it's in")
