@@ -295,7 +295,9 @@ def test_many_small_files_do_not_need_a_task_each(spark, scratch):
     await_all([query])
     tracker = spark.sparkContext.statusTracker()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
-    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    # Stages that were skipped have no info.
+    stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+    tasks = [stage.numTasks for stage in stages if stage]
     assert tasks and max(tasks) < files
     assert read_landed(spark, f"{scratch}/table", "seq long").count() == files
     assert read_landed(spark, f"{scratch}/bad", "line_id long").count() == files
