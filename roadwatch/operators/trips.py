Join reports to parts of trips before tracks meet (trip_flows)

Symptom: trip_flows shuffled 328 MB for 0.07 GB of reports, almost five times what it read.
Evidence: every report was shuffled twice, once by track and second and then again by track, because hardly any two reports of a track share a second (4.1 million rows in both shuffles).
Fix: reports are joined within quarters of an hour first, so that only the parts of trips are shuffled by track. Trips, ties and missing values stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 574 -> 405 s, shuffle 3.67 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 570 -> 440 MB; at 6 GB of input CPU 2137 -> 1168 s, shuffle 24.09 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 537 -> 271 MB; with hot keys, at 1 GB of input CPU 545 -> 404 s, shuffle 3.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 570 -> 478 MB.

@@ -9,6 +9,8 @@ from roadwatch.schemas import TRACK
 
 # Vehicles report every 30 seconds while they drive.
 TRIP_GAP = 60
+# Spans of time in which reports are joined before their tracks meet as a whole.
+PART_SECONDS = 900
 # Sent by units without an id, so it stands for many vehicles at once.
 PLACEHOLDER = "0"
 
@@ -19,11 +21,21 @@ def trips(reports: DataFrame, gap_seconds: int = TRIP_GAP) -> DataFrame:
     A trip ends where the next report of its track comes more than ``gap_seconds`` later.
     Of several reports at one time the earliest arrival counts, so copies and resent
     reports change nothing. The placeholder id has no trips.
+
+    Reports are first joined to parts of trips within each ``PART_SECONDS``, which spreads a
+    busy id over many tasks. Only the parts, a few per trip, then meet by track.
     """
     report = F.struct("time", "seq", "seg", "pos")
-    moments = reports.where(F.col("vid") != PLACEHOLDER).groupBy(*TRACK, "time").agg(F.min(report).alias("report"))
-    trip = F.session_window(F.timestamp_seconds("time"), f"{gap_seconds} seconds")
-    ends = moments.groupBy(*TRACK, trip.alias("trip")).agg(F.min("report").alias("first"), F.max("report").alias("last"))
+    # Its least value is the earliest arrival at the greatest time.
+    from_end = F.struct((-F.col("time").cast("bigint")).alias("back"), "seq", "seg", "pos")
+    driven = reports.where(F.col("vid") != PLACEHOLDER).withColumn("span", F.floor(F.col("time") / PART_SECONDS))
+    together = F.session_window(F.timestamp_seconds("time"), f"{gap_seconds} seconds")
+    parts = driven.groupBy(*TRACK, "span", together).agg(F.min(report).alias("first"), F.min(from_end).alias("end"))
+    last = F.struct((-F.col("end.back")).cast("int").alias("time"), "end.seq", "end.seg", "end.pos")
+    parts = parts.select(*TRACK, "first", last.alias("last"))
+    until_gap = F.make_interval(secs=F.col("last.time") - F.col("first.time") + gap_seconds)
+    trip = F.session_window(F.timestamp_seconds("first.time"), until_gap)
+    ends = parts.groupBy(*TRACK, trip).agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return ends.select(*TRACK, "first", "last")
 
 

@@ -25,3 +25,20 @@ def lines_of(df: DataFrame) -> Counter:
 
 def csv_multiset(text: str) -> Counter:
     return Counter(l for l in text.strip("\n").split("\n") if l)
+
+
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run a query; the rows written to each of its shuffles, the last shuffle first."""
+    df.collect()
+
+    def found(node) -> list[int]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return found(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return found(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+        children = node.children()
+        return own + [n for i in range(children.size()) for n in found(children.apply(i))]
+
+    return found(df._jdf.queryExecution().executedPlan())

@@ -4,7 +4,8 @@ import random
 from collections import Counter, defaultdict
 from statistics import median
 
-from roadwatch.operators.trips import trip_flows, wrong_way_drives
+from helpers import shuffled_rows
+from roadwatch.operators.trips import trip_flows, trips, wrong_way_drives
 from roadwatch.schemas import REPORT_SCHEMA
 
 
@@ -57,3 +58,35 @@ def test_a_minute_apart_is_one_trip_and_a_second_more_is_two(spark):
 
     assert flows(60) == [("0", 0, 5, 4, 1, 60.0)]
     assert flows(61) == [("0", 0, 4, 4, 1, 0.0), ("0", 0, 5, 5, 1, 0.0)]
+
+
+def test_a_long_trip_is_one_trip_with_the_earliest_arrivals_at_its_ends(spark):
+    # An hour of reports with a resent one at both ends, and times before 0.
+    rows = [(i, 30 * i - 1800, "a", 50, "0", 1, 0, i % 100, 10 * i) for i in range(121)]
+    rows += [(500, -1800, "a", 50, "0", 1, 0, 77, 7), (501, 1800, "a", 50, "0", 1, 0, 78, 8)]
+    got = trips(spark.createDataFrame(rows, REPORT_SCHEMA)).collect()
+    assert [(r.vid, tuple(r.first), tuple(r.last)) for r in got] == [("a", (-1800, 0, 0, 0), (1800, 120, 20, 1200))]
+
+
+def test_trips_keep_missing_values_apart_and_skip_reports_without_vehicle_or_time(spark):
+    rows = [
+        (0, 0, "a", None, None, None, None, None, 500),
+        (1, 30, "a", None, None, None, None, 3, None),
+        (2, 30, "a", None, "0", None, None, 4, 400),
+        (3, 60, None, None, "0", None, 0, 5, 300),
+        (4, None, "a", None, "0", None, 0, 6, 200),
+    ]
+    table = spark.createDataFrame(rows + rows[:3], REPORT_SCHEMA)
+    got = {(r.vid, r.xway, r.dir): (tuple(r.first), tuple(r.last)) for r in trips(table).collect()}
+    assert got == {
+        ("a", None, None): ((0, 0, None, 500), (30, 1, 3, None)),
+        ("a", "0", None): ((30, 2, 4, 400), (30, 2, 4, 400)),
+    }
+    assert trips(table.limit(0)).count() == 0
+
+
+def test_only_parts_of_trips_meet_by_track(spark):
+    # Ten vehicles that drive for half an hour.
+    rows = [(60 * v + i, 30 * i, f"car{v}", 50, "0", 1, 0, 5, 100 * i) for v in range(10) for i in range(60)]
+    by_track, reports = shuffled_rows(trips(spark.createDataFrame(rows, REPORT_SCHEMA)))
+    assert reports == 600 and by_track == 20
