Move reports before sorting them into trips (wrong_way_drives)

Symptom: wrong_way_drives still shuffled 192 MB for 0.07 GB of reports, and spent most of its time before the first shuffle.
Evidence: reports were sorted and grouped where they were read, which joined next to none of them (4.13 million became 4.11 million wider rows); that stage took 11 of 15 task seconds in the two largest.
Fix: reports move by track and quarter of an hour first, as plain columns, and are sorted and grouped once after that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 528 -> 369 s, shuffle 3.65 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 570 -> 440 MB; at 6 GB of input CPU 2126 -> 1009 s, shuffle 23.98 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.90 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 537 -> 271 MB; with hot keys, at 1 GB of input CPU 476 -> 299 s, shuffle 3.32 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 570 -> 478 MB.

@@ -29,6 +29,8 @@ def trips(reports: DataFrame, gap_seconds: int = TRIP_GAP) -> DataFrame:
     # Its least value is the earliest arrival at the greatest time.
     from_end = F.struct((-F.col("time").cast("bigint")).alias("back"), "seq", "seg", "pos")
     driven = reports.where(F.col("vid") != PLACEHOLDER).withColumn("span", F.floor(F.col("time") / PART_SECONDS))
+    # Hardly any reports can be joined where they are read, so they move before they are sorted and grouped.
+    driven = driven.repartition(*TRACK, "span")
     together = F.session_window(F.timestamp_seconds("time"), f"{gap_seconds} seconds")
     parts = driven.groupBy(*TRACK, "span", together).agg(F.min(report).alias("first"), F.min(from_end).alias("end"))
     last = F.struct((-F.col("end.back")).cast("int").alias("time"), "end.seq", "end.seg", "end.pos")

@@ -90,3 +90,10 @@ def test_only_parts_of_trips_meet_by_track(spark):
     rows = [(60 * v + i, 30 * i, f"car{v}", 50, "0", 1, 0, 5, 100 * i) for v in range(10) for i in range(60)]
     by_track, reports = shuffled_rows(trips(spark.createDataFrame(rows, REPORT_SCHEMA)))
     assert reports == 600 and by_track == 20
+
+
+def test_reports_are_sorted_only_after_they_moved(spark):
+    table = spark.createDataFrame(_rows(2), REPORT_SCHEMA)
+    plan = wrong_way_drives(table)._jdf.queryExecution().executedPlan().toString()
+    before = plan.rpartition("Exchange hashpartitioning")[2]
+    assert "Sort" not in before and "Aggregate" not in before
